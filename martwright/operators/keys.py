@@ -46,12 +46,12 @@ def _ordering(order_by: list[Column | str]) -> list[Column]:
     return out
 
 
-def assign_ordered_keys(df: DataFrame, order_by: list[Column | str], prefix: str, key_col: str,
-                        partitions: int | None = None) -> Keyed:
-    """Add ``key_col`` = ``prefix`` + 8-digit position (1..n, no gaps) in the given order.
+def number_rows(df: DataFrame, order_by: list[Column | str], position_col: str = "position",
+                partitions: int | None = None) -> Keyed:
+    """Add ``position_col`` = 1..n in the given order (NULLs last), computed without one-task windows.
 
-    ``order_by`` entries are column names (ascending, NULLs last) or sort
-    expressions.  The key becomes the first column.
+    Returns the numbered frame and the exact row count.  The frame reads a
+    reliable checkpoint, so positions are stable if a later stage is retried.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -65,16 +65,28 @@ def assign_ordered_keys(df: DataFrame, order_by: list[Column | str], prefix: str
     located = frozen.withColumn(_PART, F.spark_partition_id()).withColumn(
         _POS, F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
     )
-    counts = {r[0]: r[1] for r in frozen.groupBy(F.spark_partition_id()).count().collect()}
+    counts = {r[0]: r[1] for r in frozen.groupBy(F.spark_partition_id().alias("p")).count().collect()}
     offsets, running = [], 0
     for part in range(max(counts, default=-1) + 1):
         offsets.append(running)
         running += counts.get(part, 0)
     offset_col = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets] or [F.lit(0).cast("long")]),
                               F.col(_PART) + 1)
-    keyed = located.withColumn(key_col, format_key(prefix, offset_col + F.col(_POS) + 1))
+    numbered = located.withColumn(position_col, offset_col + F.col(_POS) + 1).drop(_PART, _POS)
+    return Keyed(numbered, running)
+
+
+def assign_ordered_keys(df: DataFrame, order_by: list[Column | str], prefix: str, key_col: str,
+                        partitions: int | None = None) -> Keyed:
+    """Add ``key_col`` = ``prefix`` + 8-digit position (1..n, no gaps) in the given order.
+
+    ``order_by`` entries are column names (ascending, NULLs last) or sort
+    expressions.  The key becomes the first column.
+    """
+    numbered = number_rows(df, order_by, "__position", partitions)
+    keyed = numbered.df.withColumn(key_col, format_key(prefix, F.col("__position")))
     cols = [key_col] + [c for c in df.columns if c != key_col]
-    return Keyed(keyed.select(*cols), running)
+    return Keyed(keyed.select(*cols), numbered.rows)
 
 
 def surrogate_keys_for(df: DataFrame, value_col: str, prefix: str, key_col: str) -> Keyed:

@@ -55,24 +55,37 @@ def _date_keys(dims: Dimensions) -> DataFrame:
     return bounded_broadcast(dims.dates.df.select("full_date", "date_key"))
 
 
-def build_fact_sales(staged: Staged, dims: Dimensions) -> DataFrame:
-    sellers, products, customers = dims.sellers, dims.products, dims.customers
+ALL_SALES_KEYS = ("customer", "seller", "product", "date")
+
+
+def build_fact_sales(staged: Staged, dims: Dimensions, keys: tuple[str, ...] = ALL_SALES_KEYS) -> DataFrame:
+    """Sales fact rows; ``keys`` limits which surrogate keys are looked up.
+
+    Natural keys of the dimensions are unique, so leaving a lookup out never
+    changes the rows, the price totals or the payment shares; reports that need
+    only a seller key do not pay for numbering customers.
+    """
     items = staged.order_items.select(
         "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
-    items = lookup_join(items, sellers.df.select("seller_id", "seller_key"), "seller_id",
-                        right_rows=sellers.rows)
-    items = lookup_join(items, products.df.select("product_id", "product_key"), "product_id",
-                        right_rows=products.rows)
+    if "seller" in keys:
+        items = lookup_join(items, dims.sellers.df.select("seller_id", "seller_key"), "seller_id",
+                            right_rows=dims.sellers.rows)
+    if "product" in keys:
+        items = lookup_join(items, dims.products.df.select("product_id", "product_key"), "product_id",
+                            right_rows=dims.products.rows)
     orders = staged.orders.select("order_id", "customer_id", "order_purchase_ts")
-    orders = lookup_join(orders, customers.df.select("customer_id", "customer_key"), "customer_id",
-                         right_rows=customers.rows)
-    dates = _date_keys(dims)
-    orders = orders.join(dates, to_day(orders["order_purchase_ts"]) == dates["full_date"], "left")
+    if "customer" in keys:
+        orders = lookup_join(orders, dims.customers.df.select("customer_id", "customer_key"), "customer_id",
+                             right_rows=dims.customers.rows)
+    if "date" in keys:
+        dates = _date_keys(dims)
+        orders = orders.join(dates, to_day(orders["order_purchase_ts"]) == dates["full_date"], "left")
     pairs = orders.join(items, "order_id", "inner").join(
         payment_totals(staged.order_payments), "order_id", "left")
+    wanted = [f"{k}_key" for k in ALL_SALES_KEYS if k in keys]
     return allocate_payment(pairs).select(
-        "customer_key", "seller_key", "product_key", "date_key", "order_id", "order_item_id",
-        "price", "freight_value", "payment_value", "order_purchase_ts", "payment_allocated")
+        *wanted, "order_id", "order_item_id", "price", "freight_value", "payment_value", "order_purchase_ts",
+        "payment_allocated")
 
 
 def build_fact_reviews(staged: Staged, dims: Dimensions) -> DataFrame:
