@@ -2,8 +2,9 @@
 
 ``row_number().over(Window.orderBy(...))`` moves every row into one task.  Here
 the rows are range-partitioned on the sort key instead, sorted inside each
-partition, and frozen with a reliable checkpoint so partition numbers cannot
-change between the two passes below:
+partition, and frozen so partition numbers cannot
+change between the two passes below (persisted, or written to the checkpoint
+folder on request):
 
 1. count rows per partition (one small aggregate; at most one row per partition
    reaches the driver, which turns the counts into running offsets);
@@ -21,6 +22,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,12 @@ class Keyed:
 
     df: DataFrame
     rows: int
+    frozen: DataFrame | None = None
+
+    def release(self) -> None:
+        """Drop the persisted partitions once the keyed rows have been stored or used."""
+        if self.frozen is not None:
+            self.frozen.unpersist()
 
 
 def _ordering(order_by: list[Column | str]) -> list[Column]:
@@ -47,25 +55,28 @@ def _ordering(order_by: list[Column | str]) -> list[Column]:
 
 
 def number_rows(df: DataFrame, order_by: list[Column | str], position_col: str = "position",
-                partitions: int | None = None) -> Keyed:
+                partitions: int | None = None, reliable: bool = False) -> Keyed:
     """Add ``position_col`` = 1..n in the given order (NULLs last), computed without one-task windows.
 
-    Returns the numbered frame and the exact row count.  The frame reads a
-    reliable checkpoint, so positions are stable if a later stage is retried.
+    Returns the numbered frame and the exact row count.  The sorted partitions
+    are frozen so that the counting pass and the numbering pass see the same
+    partitions: by default they are persisted (one job computes and counts
+    them; a lost block is recomputed from the same shuffle, and a total order
+    sorts it identically), or with ``reliable=True`` written to the checkpoint
+    folder, which also cuts the lineage.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordering = _ordering(order_by)
-    frozen = (
-        df.repartitionByRange(max(1, n_parts), *ordering)
-        .sortWithinPartitions(*ordering)
-        .checkpoint(eager=True)
-    )
-    located = frozen.withColumn(_PART, F.spark_partition_id()).withColumn(
-        _POS, F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    )
-    counts = {r[0]: r[1] for r in frozen.groupBy(F.spark_partition_id().alias("p")).count().collect()}
+    ranged = df.repartitionByRange(max(1, n_parts), *ordering).sortWithinPartitions(*ordering)
+    if reliable:
+        ensure_checkpoint_dir(spark)
+        ranged = ranged.checkpoint(eager=True)
+    located = ranged.withColumn(_PART, F.spark_partition_id()).withColumn(
+        _POS, F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
+    if not reliable:
+        located = located.persist(StorageLevel.MEMORY_AND_DISK)
+    counts = {r[0]: r[1] for r in located.groupBy(_PART).count().collect()}
     offsets, running = [], 0
     for part in range(max(counts, default=-1) + 1):
         offsets.append(running)
@@ -73,7 +84,7 @@ def number_rows(df: DataFrame, order_by: list[Column | str], position_col: str =
     offset_col = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets] or [F.lit(0).cast("long")]),
                               F.col(_PART) + 1)
     numbered = located.withColumn(position_col, offset_col + F.col(_POS) + 1).drop(_PART, _POS)
-    return Keyed(numbered, running)
+    return Keyed(numbered, running, None if reliable else located)
 
 
 def assign_ordered_keys(df: DataFrame, order_by: list[Column | str], prefix: str, key_col: str,
@@ -86,7 +97,7 @@ def assign_ordered_keys(df: DataFrame, order_by: list[Column | str], prefix: str
     numbered = number_rows(df, order_by, "__position", partitions)
     keyed = numbered.df.withColumn(key_col, format_key(prefix, F.col("__position")))
     cols = [key_col] + [c for c in df.columns if c != key_col]
-    return Keyed(keyed.select(*cols), numbered.rows)
+    return Keyed(keyed.select(*cols), numbered.rows, numbered.frozen)
 
 
 def surrogate_keys_for(df: DataFrame, value_col: str, prefix: str, key_col: str) -> Keyed:

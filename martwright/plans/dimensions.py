@@ -69,7 +69,7 @@ def build_dim_date(stg_orders: DataFrame, stg_reviews: DataFrame) -> Keyed:
         .distinct()
     )
     keyed = assign_ordered_keys(days, ["full_date"], "D", "date_key")
-    return Keyed(keyed.df.select("date_key", *date_parts_row("full_date")), keyed.rows)
+    return Keyed(keyed.df.select("date_key", *date_parts_row("full_date")), keyed.rows, keyed.frozen)
 
 
 @dataclass
@@ -87,6 +87,15 @@ class Dimensions:
             self._built[name] = build()
         return self._built[name]
 
+    def build_all(self) -> Dimensions:
+        """Number the four dimensions concurrently: their small jobs then share the cluster."""
+        from concurrent.futures import ThreadPoolExecutor
+
+        names = ("customers", "sellers", "products", "dates")
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            list(pool.map(lambda n: getattr(self, n), names))
+        return self
+
     @property
     def customers(self) -> Keyed:
         return self._get("dim_customers", lambda: build_dim_customers(self.staged.customers, self.centroids()))

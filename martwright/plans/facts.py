@@ -115,12 +115,12 @@ def item_payment_shares(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     staged = staged_from_folder(spark, folder)
-    return build_fact_sales(staged, Dimensions(staged))
+    return build_fact_sales(staged, Dimensions(staged).build_all())
 
 
 def fact_reviews(spark: SparkSession, folder: str) -> DataFrame:
     staged = staged_from_folder(spark, folder)
-    return build_fact_reviews(staged, Dimensions(staged))
+    return build_fact_reviews(staged, Dimensions(staged).build_all())
 
 
 # --- Reference SQL (DuckDB) ---

@@ -100,7 +100,7 @@ def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
 
 def mart_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     staged = staged_from_folder(spark, folder)
-    dims = Dimensions(staged)
+    dims = Dimensions(staged).build_all()
     # the fact feeds five checks: materialise it once in the shared checkpoint folder
     fact = build_fact_sales(staged, dims).checkpoint(eager=True)
     return run_checks(MART_CHECKS, mart_tables(staged, dims, fact))
