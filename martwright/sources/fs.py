@@ -79,3 +79,13 @@ def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a path this run created itself (never a path that came from a caller)."""
     fs, p = _fs(spark, path)
     fs.delete(p, True)
+
+
+def read_head(spark: SparkSession, path: str, size: int = 65536) -> bytes:
+    """The first ``size`` bytes of a file (a bounded read on the driver)."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
