@@ -15,7 +15,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import format_key
@@ -124,12 +124,12 @@ def quarantine_staging(staged: Staged, store: TableStore) -> DataFrame:
         tagged = df.withColumn("failed_columns", failed).withColumn(
             "outcome", F.when(F.size("failed_columns") > 0, "quarantined").otherwise("passed")).withColumn(
             "relation", F.lit(relation))
-        obs = Observation(f"q_{relation}_{version}".replace("-", "_"))
-        counted = tagged.observe(obs, F.count_if(F.col("outcome") == "passed").alias("passed"),
-                                 F.count_if(F.col("outcome") == "quarantined").alias("quarantined"))
         path = f"{store.root}/tables/{relation}_split/{version}"
-        counted.write.mode("overwrite").partitionBy("outcome").parquet(path)
-        counts = obs.get
+        tagged.write.mode("overwrite").partitionBy("outcome").parquet(path)
+        # counts per outcome come from the partition folders' file footers
+        counts = {"passed": 0, "quarantined": 0}
+        counts.update({r["outcome"]: r["count"] for r in
+                       store.spark.read.parquet(path).groupBy("outcome").count().collect()})
         for outcome, stored_as in (("passed", f"{relation}_clean"), ("quarantined", f"{relation}_quarantine")):
             report.append((relation, outcome, int(counts[outcome])))
             if counts[outcome] > 0:
