@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.columns import great_circle_km, pad_zip
+from martwright.functions.columns import great_circle_km
 from martwright.operators.checks import (
     Check,
     not_null_violations,
