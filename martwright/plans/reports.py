@@ -349,6 +349,36 @@ def review_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     return build_review_word_counts(parquet_folder(spark, folder)("order_reviews_dataset"))
 
 
+def build_seller_delivery_scorecard(staged: Staged) -> DataFrame:
+    """Per seller: delivered orders, on-time share, mean days late when late, and low-review share.
+
+    Orders count once per seller however many of its items they hold; reviews
+    are summed per order before meeting the (seller, order) pairs, so a hot
+    seller is combined by partial aggregation rather than gathered in one task.
+    """
+    delivered = staged.orders.where(
+        (F.col("order_status") == "delivered") & F.col("order_delivered_customer_ts").isNotNull()
+        & F.col("order_estimated_delivery_ts").isNotNull()).select(
+        "order_id", days_between("order_delivered_customer_ts", "order_estimated_delivery_ts").alias("late_by")
+    ).distinct()
+    pairs = staged.order_items.select("seller_id", "order_id").distinct().join(delivered, "order_id", "inner")
+    per_review = staged.order_reviews.groupBy("review_id", "order_id").agg(F.min("review_score").alias("score"))
+    per_order = per_review.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.count_if(F.col("score") <= 2).alias("n_low"))
+    scored = pairs.join(per_order, "order_id", "left")
+    out = scored.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.avg(F.when(F.col("late_by") <= 0, 1.0).otherwise(0.0)).alias("on_time_share"),
+        F.avg(F.when(F.col("late_by") > 0, F.col("late_by"))).alias("avg_days_late"),
+        F.coalesce(F.sum("n_reviews"), F.lit(0)).cast("long").alias("reviews"),
+        (F.sum("n_low") / F.sum("n_reviews")).alias("low_review_share"))
+    return out
+
+
+def seller_delivery_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return build_seller_delivery_scorecard(staged_from_folder(spark, folder))
+
+
 # --- Reference SQL (DuckDB) ---
 
 _FACT_SALES_CTE = __import__("martwright.plans.facts", fromlist=["x"]).FACT_SALES_BODY.replace(
@@ -533,3 +563,19 @@ k as (select *, cast(row_number() over (partition by review_score order by occur
       from t)
 select review_score, rank, word, occurrences, reviews from k where rank <= 20
 """
+
+SELLER_DELIVERY_SCORECARD_SQL = with_staging_sql("""
+, d as (select distinct order_id,
+               (epoch_us(order_delivered_customer_ts) - epoch_us(order_estimated_delivery_ts)) / 1e6 / 86400.0 as late_by
+        from stg_orders where order_status = 'delivered' and order_delivered_customer_ts is not null
+          and order_estimated_delivery_ts is not null),
+p as (select distinct seller_id, order_id from stg_order_items),
+r as (select order_id, count(*) as n_reviews, count(*) filter (where score <= 2) as n_low
+      from (select review_id, order_id, min(review_score) as score from stg_order_reviews group by 1, 2) group by 1),
+j as (select p.seller_id, d.late_by, r.n_reviews, r.n_low from p join d on d.order_id = p.order_id
+      left join r on r.order_id = p.order_id)
+select seller_id, count(*) as delivered_orders, avg(case when late_by <= 0 then 1.0 else 0.0 end) as on_time_share,
+       avg(case when late_by > 0 then late_by end) as avg_days_late, cast(coalesce(sum(n_reviews), 0) as bigint) as reviews,
+       sum(n_low) / sum(n_reviews) as low_review_share
+from j group by 1
+""", ("stg_orders", "stg_order_items", "stg_order_reviews"))

@@ -18,7 +18,7 @@ QUERIES = {
               "category_review_scores", "payment_type_mix", "order_status_funnel", "delivery_performance_by_state",
               "late_delivery_orders", "freight_ratio_by_category", "top_sellers_by_month", "top_products_by_category",
               "running_revenue_by_seller", "seller_customer_distance", "multi_seller_orders", "category_basket_pairs",
-              "review_response_times", "review_word_counts"],
+              "review_response_times", "review_word_counts", "seller_delivery_scorecard"],
     customers: ["customer_person_profile", "customer_cohort_retention", "rfm_scores", "order_gaps_per_customer"],
 }
 CASES = [(m, n) for m, names in QUERIES.items() for n in names]
