@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows we are willing to ship to every executor for a narrow (key, value) lookup.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Rows we are willing to ship to every executor for a narrow (key, value) lookup:
+# two short strings per row, so about 50 MB at the limit.
+DEFAULT_BROADCAST_ROWS = 500_000
 
 
 def bounded_broadcast(df: DataFrame) -> DataFrame:
