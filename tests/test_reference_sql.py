@@ -2,7 +2,7 @@
 
 import pytest
 
-from martwright.plans import customers, dimensions, facts, quality, reports, staging
+from martwright.plans import customers, dimensions, facts, intermediates, quality, reports, staging
 from oracle import assert_same, duck
 
 QUERIES = {
@@ -19,6 +19,9 @@ QUERIES = {
               "late_delivery_orders", "freight_ratio_by_category", "top_sellers_by_month", "top_products_by_category",
               "running_revenue_by_seller", "seller_customer_distance", "multi_seller_orders", "category_basket_pairs",
               "review_response_times", "review_word_counts", "seller_delivery_scorecard"],
+    intermediates: ["join_order_items", "join_review_items", "join_zip_centroid", "join_category_lookup",
+                    "join_payment_totals", "join_dimension_keys", "join_date_key", "distinct_days", "union_dates",
+                    "sort_dates", "order_price_total"],
     customers: ["customer_person_profile", "customer_cohort_retention", "rfm_scores", "order_gaps_per_customer"],
 }
 CASES = [(m, n) for m, names in QUERIES.items() for n in names]
