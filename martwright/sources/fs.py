@@ -89,3 +89,9 @@ def read_head(spark: SparkSession, path: str, size: int = 65536) -> bytes:
         return bytes(stream.readNBytes(size))
     finally:
         stream.close()
+
+
+def set_modified(spark: SparkSession, path: str, millis: int) -> None:
+    """Set a file's modification time (file sources pick up new files in this order)."""
+    fs, p = _fs(spark, path)
+    fs.setTimes(p, millis, -1)

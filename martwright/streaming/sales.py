@@ -12,8 +12,9 @@ stop or a crash resumes from the checkpoint, so no row is lost or counted twice.
 * ``daily_sales_stream``: one streaming aggregation per ``order_id`` over both
   streams (order rows, item rows, item revenue); daily totals are derived from
   the current per-order state, so orders and items match whichever arrives first.
-* ``hourly_orders_stream``: hourly windows on purchase time with a 45-day
-  watermark, so rows up to 40 days late still count and older state is dropped.
+* ``hourly_orders_stream``: per-batch counts per purchase hour and order,
+  appended under the batch id and merged when read; with no streaming state
+  and no watermark, a row counts however late it arrives.
 * ``seller_review_scores_stream``: reviews joined to the stored items
   (stream-static join), aggregated per seller and review.
 """
@@ -78,27 +79,39 @@ def daily_sales_result(spark: SparkSession, sink: str) -> DataFrame:
         F.sum(F.col("order_rows") * F.col("item_revenue")).cast(SUM_MONEY).alias("revenue"))
 
 
-_HOUR_STATE = "window_start timestamp_ntz, order_id string, rows bigint, delivered boolean"
+_HOUR_PARTS = "window_start timestamp_ntz, order_id string, rows bigint, delivered boolean, __batch bigint"
 
 
-def hourly_orders_stream(spark: SparkSession, orders_in: str, sink: str, checkpoint: str,
-                         lateness: str = "45 days") -> None:
-    use_rocksdb_state(spark)
+def hourly_orders_stream(spark: SparkSession, orders_in: str, sink: str, checkpoint: str) -> None:
+    """Append each micro-batch's counts per (purchase hour, order) under its batch id.
+
+    The job keeps no streaming state, so a row counts however late it arrives;
+    a replayed batch overwrites its own folder, so nothing counts twice.
+    """
     orders = clean_orders(read_parquet_stream(spark, orders_in, "orders_dataset")).where(
         F.col("order_purchase_ts").isNotNull())
-    # the watermark needs a zoned timestamp; the session zone only relabels it and is undone below
-    ts = F.to_timestamp(F.col("order_purchase_ts").cast("string"))
-    per_hour = (orders.withColumn("event_ts", ts).withWatermark("event_ts", lateness)
-                .groupBy(F.window("event_ts", "1 hour").alias("w"), "order_id")
-                .agg(F.count(F.lit(1)).alias("rows"), F.bool_or(F.col("order_status") == "delivered").alias("delivered"))
-                .select(F.to_timestamp_ntz(F.date_format("w.start", "yyyy-MM-dd HH:mm:ss")).alias("window_start"),
-                        "order_id", "rows", "delivered"))
-    run_to_end(write_updates(per_hour, sink, checkpoint, "hourly_orders"))
+    ntz = F.col("order_purchase_ts")
+    hour = F.make_timestamp_ntz(F.year(ntz), F.month(ntz), F.dayofmonth(ntz), F.hour(ntz), F.lit(0), F.lit(0))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        parts = batch.groupBy(hour.alias("window_start"), "order_id").agg(
+            F.count(F.lit(1)).alias("rows"), F.bool_or(F.col("order_status") == "delivered").alias("delivered"))
+        parts.withColumn("__batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+
+    q = (orders.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
+         .trigger(availableNow=True).queryName("hourly_orders").start())
+    run_to_end(q)
 
 
 def hourly_orders_result(spark: SparkSession, sink: str) -> DataFrame:
-    state = latest_state(spark, sink, ["window_start", "order_id"], _HOUR_STATE)
-    return state.groupBy("window_start").agg(
+    """Per hour: order rows, distinct orders and distinct delivered orders, from all batches so far."""
+    try:
+        parts = spark.read.schema(_HOUR_PARTS).parquet(sink)
+    except Exception:
+        parts = spark.createDataFrame([], _HOUR_PARTS)
+    per_order = parts.groupBy("window_start", "order_id").agg(
+        F.sum("rows").alias("rows"), F.bool_or("delivered").alias("delivered"))
+    return per_order.groupBy("window_start").agg(
         F.sum("rows").cast("long").alias("rows"), F.count(F.lit(1)).alias("orders"),
         F.count_if("delivered").alias("delivered"))
 

@@ -3,6 +3,7 @@
 import os
 import shutil
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
@@ -19,6 +20,15 @@ def split_into_files(spark, df, folder, pieces):
     return [os.path.join(staging, f) for f in sorted(os.listdir(staging)) if f.endswith(".parquet")]
 
 
+def drop_in_order(files, landing):
+    """Move files into the landing folder one second apart, as they would arrive (made-up arrival times)."""
+    base = time.time()
+    for i, f in enumerate(files):
+        target = os.path.join(landing, f"{base:.0f}-{i:05d}-{os.path.basename(f)}")
+        shutil.move(f, target)
+        os.utime(target, (base + i, base + i))
+
+
 def test_order_item_join_with_restart(spark, sf_small):
     raw = parquet_folder(spark, sf_small)
     landing_o, landing_i = tempfile.mkdtemp(prefix="o-"), tempfile.mkdtemp(prefix="i-")
@@ -26,10 +36,8 @@ def test_order_item_join_with_restart(spark, sf_small):
     files_i = split_into_files(spark, raw("order_items_dataset"), landing_i, 4)
     out, ckpt = tempfile.mkdtemp(prefix="join-"), tempfile.mkdtemp(prefix="ckpt-")
     for round_files in ((files_o[:2], files_i[:1]), (files_o[2:], files_i[1:])):
-        for f in round_files[0]:
-            shutil.move(f, landing_o)
-        for f in round_files[1]:
-            shutil.move(f, landing_i)
+        drop_in_order(round_files[0], landing_o)
+        drop_in_order(round_files[1], landing_i)
         sales.order_item_join_stream(spark, landing_o, landing_i, out, ckpt)
     # a run with nothing new adds nothing
     sales.order_item_join_stream(spark, landing_o, landing_i, out, ckpt)
@@ -43,8 +51,7 @@ def test_order_item_join_with_restart(spark, sf_small):
 def test_hourly_orders(spark, sf_small):
     raw = parquet_folder(spark, sf_small)
     landing = tempfile.mkdtemp(prefix="o-")
-    for f in split_into_files(spark, raw("orders_dataset"), landing, 3):
-        shutil.move(f, landing)
+    drop_in_order(split_into_files(spark, raw("orders_dataset"), landing, 3), landing)
     sink, ckpt = tempfile.mkdtemp(prefix="h-"), tempfile.mkdtemp(prefix="ckpt-")
     sales.hourly_orders_stream(spark, landing, sink, ckpt)
     got = {r.window_start: (r.rows, r.orders) for r in sales.hourly_orders_result(spark, sink).collect()}
