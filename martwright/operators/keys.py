@@ -20,6 +20,7 @@ spreads over many partitions.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -29,6 +30,10 @@ from pyspark.sql import functions as F
 from martwright.functions.columns import format_key
 from martwright.session import ensure_checkpoint_dir
 
+# bytes of input per range partition, and a ceiling relative to the session's shuffle width
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+MAX_WIDTH_FACTOR = 4
+
 _PART = "__key_part"
 _POS = "__key_pos"
 
@@ -54,6 +59,36 @@ def _ordering(order_by: list[Column | str]) -> list[Column]:
     return out
 
 
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate for a frame, bounded by the size of the tables it scans.
+
+    Without cost-based statistics a join is estimated as the product of its
+    sides, so the sum of the leaf scans is the tighter bound for key-preserving
+    lookups.  Returns None when no estimate is available.
+    """
+    try:
+        plan = df._jdf.queryExecution().optimizedPlan()
+        total = int(str(plan.stats().sizeInBytes()))
+        leaves = plan.collectLeaves()
+        leaf_sum = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+        return min(total, leaf_sum) if leaf_sum > 0 else total
+    except Exception:
+        return None
+
+
+def range_partitions(df: DataFrame) -> int:
+    """How many range partitions to sort ``df`` into: about 128 MB of input each.
+
+    A small input gets one partition, which needs no sampling pass; an input
+    with no usable estimate gets the session's shuffle width.
+    """
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = estimated_bytes(df)
+    if size is None or size >= 1 << 60:
+        return width
+    return max(1, min(width * MAX_WIDTH_FACTOR, math.ceil(size / TARGET_PARTITION_BYTES)))
+
+
 def number_rows(df: DataFrame, order_by: list[Column | str], position_col: str = "position",
                 partitions: int | None = None, reliable: bool = False) -> Keyed:
     """Add ``position_col`` = 1..n in the given order (NULLs last), computed without one-task windows.
@@ -66,7 +101,7 @@ def number_rows(df: DataFrame, order_by: list[Column | str], position_col: str =
     folder, which also cuts the lineage.
     """
     spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = partitions or range_partitions(df)
     ordering = _ordering(order_by)
     ranged = df.repartitionByRange(max(1, n_parts), *ordering).sortWithinPartitions(*ordering)
     if reliable:

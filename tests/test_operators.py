@@ -72,6 +72,12 @@ def test_keys_equal_row_number(spark, skewed, parts):
         map(tuple, want.select("id", "k").collect()))
 
 
+def test_partition_count_follows_input_size(spark, skewed):
+    from martwright.operators.keys import range_partitions
+    assert range_partitions(skewed.select("id")) >= 1
+    assert range_partitions(spark.range(10)) == 1
+
+
 def test_keys_on_empty_input(spark):
     empty = spark.createDataFrame([], "id string")
     keyed = assign_ordered_keys(empty, ["id"], "K", "k")
@@ -79,8 +85,8 @@ def test_keys_on_empty_input(spark):
 
 
 def test_numbering_survives_repartitioning(spark, skewed):
-    a = number_rows(skewed.repartition(7), ["id"], "p").df.select("id", "p").collect()
-    b = number_rows(skewed.repartition(2, "grp"), ["id"], "p").df.select("id", "p").collect()
+    a = number_rows(skewed.repartition(7), ["id"], "p", partitions=5).df.select("id", "p").collect()
+    b = number_rows(skewed.repartition(2, "grp"), ["id"], "p", partitions=9).df.select("id", "p").collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
     assert sorted(r.p for r in a) == list(range(1, 3001))
 
@@ -96,7 +102,7 @@ def test_top_k_per_group(spark, skewed):
 
 def test_min_rank(spark, skewed):
     df = skewed.where(F.col("v").isNotNull())
-    ranked, n = min_rank(df, "v", "id", "r", descending=True)
+    ranked, n = min_rank(df, "v", "id", "r", descending=True, partitions=6)
     pdf = df.toPandas()
     pdf["r"] = pdf.v.rank(method="min", ascending=False).astype(int)
     assert n == len(pdf)
@@ -104,20 +110,17 @@ def test_min_rank(spark, skewed):
 
 
 def test_exact_median_by_group(spark, skewed):
-    got = {r.grp: r.m for r in exact_median_by_group(skewed, "grp", "v", "m").collect()}
+    got = {r.grp: r.m for r in exact_median_by_group(skewed, "grp", "v", "m", partitions=6).collect()}
     want = skewed.toPandas().dropna().groupby("grp").v.median().to_dict()
     assert got.keys() == want.keys()
     assert all(math.isclose(got[k], want[k]) for k in want)
 
 
 def test_previous_in_order_across_partitions(spark, skewed):
-    spark.conf.set("spark.sql.shuffle.partitions", "16")
-    try:
-        df = skewed.select("grp", "id", F.coalesce("v", F.lit(-1.0)).cast("long").alias("t"))
-        out = previous_in_order(df, "grp", ["t", "id"], ["id", "t"],
-                                "grp string, id string, t long, prev_id string, prev_t long").collect()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    df = skewed.select("grp", "id", F.coalesce("v", F.lit(-1.0)).cast("long").alias("t"))
+    # sixteen partitions: the hot group spans several of them, so boundaries are crossed
+    out = previous_in_order(df, "grp", ["t", "id"], ["id", "t"],
+                            "grp string, id string, t long, prev_id string, prev_t long", partitions=16).collect()
     pdf = df.toPandas().sort_values(["grp", "t", "id"])
     pdf["prev_id"] = pdf.groupby("grp").id.shift(1)
     want = {r.id: (None if pd.isna(r.prev_id) else r.prev_id) for r in pdf.itertuples()}
