@@ -104,8 +104,7 @@ def target_mean(train: DataFrame, key: str, label: str, name: str, prior_weight:
         ((F.sum(label) + F.lit(prior_weight * overall)) / (F.count(F.lit(1)) + F.lit(prior_weight))).alias(name))
 
 
-REVIEW_FEATURES = ["is_delivered", "no_delivery", "lateness", "is_late", "delivery_days", "promised_days",
-                   "n_items", "n_sellers", "freight_sum", "seller_low_rate"]
+REVIEW_FEATURES = ["is_delivered", "no_delivery", "lateness", "is_late", "seller_low_rate"]
 
 
 def build_review_score_model(raw_reviews: DataFrame, staged: Staged, seed: int = 11) -> DataFrame:
