@@ -87,15 +87,18 @@ class Dimensions:
             self._built[name] = build()
         return self._built[name]
 
-    def build_all(self) -> Dimensions:
-        """Number the four dimensions concurrently: their small jobs then share the cluster."""
+    def build_all(self, names: tuple[str, ...] = ("customers", "sellers", "products", "dates")) -> Dimensions:
+        """Number the given dimensions concurrently: their small jobs then share the cluster."""
         from concurrent.futures import ThreadPoolExecutor
 
-        names = ("customers", "sellers", "products", "dates")
         with ThreadPoolExecutor(max_workers=len(names)) as pool:
             list(pool.map(lambda n: getattr(self, n), names))
         return self
 
+    def use(self, name: str, keyed: Keyed) -> None:
+        """Take a dimension that is already built (for instance read back from storage)."""
+        self._built[name] = keyed
+
     @property
     def customers(self) -> Keyed:
         return self._get("dim_customers", lambda: build_dim_customers(self.staged.customers, self.centroids()))

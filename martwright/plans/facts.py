@@ -120,7 +120,7 @@ def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_reviews(spark: SparkSession, folder: str) -> DataFrame:
     staged = staged_from_folder(spark, folder)
-    return build_fact_reviews(staged, Dimensions(staged).build_all())
+    return build_fact_reviews(staged, Dimensions(staged).build_all(("customers", "sellers", "dates")))
 
 
 # --- Reference SQL (DuckDB) ---

@@ -79,11 +79,7 @@ def extend_fact_sales(staged: Staged, store: TableStore) -> int:
     snap = store.latest()
     stored = store.read("fact_sales")
     new_orders = staged.orders.join(stored.select("order_id").distinct(), "order_id", "left_anti")
-    scoped = Staged(staged.raw)
-    scoped._cache.update({name: staged.get(name) for name in
-                          ("stg_order_items", "stg_order_payments", "stg_customers", "stg_sellers",
-                           "stg_products", "stg_category_translation", "stg_geolocation", "stg_order_reviews")})
-    scoped._cache["stg_orders"] = new_orders
+    scoped = staged.replaced(stg_orders=new_orders)
     full = Dimensions(staged)
     dims = Dimensions(scoped)
     version = store.new_version()
@@ -100,7 +96,7 @@ def extend_fact_sales(staged: Staged, store: TableStore) -> int:
                                     order_by)
         path, rows = store.write(name, extended.df, version)
         updates[name] = path
-        dims._built[name] = Keyed(store.spark.read.parquet(path), rows)
+        dims.use(name, Keyed(store.spark.read.parquet(path), rows))
     new_rows = build_fact_sales(scoped, dims)
     path, appended = store.write("fact_sales", new_rows, version)
     previous = snap.tables["fact_sales"]

@@ -156,6 +156,11 @@ class Staged:
             self._cache[name] = clean(self.raw(table))
         return self._cache[name]
 
+    def replaced(self, **relations: DataFrame) -> Staged:
+        """The same staged relations with some of them swapped (for instance only new orders)."""
+        current = {name: self.get(name) for name in STAGING_STEPS}
+        return Staged(self.raw, {**current, **relations})
+
     customers = property(lambda self: self.get("stg_customers"))
     geolocation = property(lambda self: self.get("stg_geolocation"))
     sellers = property(lambda self: self.get("stg_sellers"))
