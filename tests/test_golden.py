@@ -1,4 +1,4 @@
-"""The small hand-worked example: values worked out by reading the published models.
+"""A small hand-worked example: expected values worked out by hand from the rules of each job.
 
 All ids, names and values below are made up for the test.
 """

@@ -25,12 +25,12 @@ def folder():
 
 
 def test_table_naming(spark, folder):
-    for name in ["olist_Orders_dataset.csv", "a_olist_b.csv", "x.CSV", "notes.txt"]:
+    for name in ["shop_Orders_dataset.csv", "a_shop_b.csv", "x.CSV", "notes.txt"]:
         write(folder, name, b"a\n1\n")
     os.makedirs(os.path.join(folder, "sub"))
     write(os.path.join(folder, "sub"), "y.csv", b"a\n1\n")
     store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
-    results = load_csv_folder(spark, folder, "olist_", store)
+    results = load_csv_folder(spark, folder, "shop_", store)
     assert sorted(r.table_name for r in results) == ["a_b", "orders_dataset"]
     assert table_name_for("x_prefix_y.csv.csv", "prefix_") == "x_y"
 
