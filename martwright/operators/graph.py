@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.session import ensure_checkpoint_dir
+from martwright.session import ensure_checkpoint_dir, reliable_checkpoint
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
@@ -27,16 +27,16 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     ensure_checkpoint_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull())
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint(eager=True)
-    labels = both.groupBy(F.col("a").alias("node")).agg(
-        F.least(F.min("b"), F.first("a")).alias("label")).checkpoint(eager=True)
+    both = reliable_checkpoint(e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    labels = reliable_checkpoint(both.groupBy(F.col("a").alias("node")).agg(
+        F.least(F.min("b"), F.first("a")).alias("label")))
     for _ in range(max_rounds):
         offered = both.join(labels.select(F.col("node").alias("a"), F.col("label").alias("l")), "a").select(
             F.col("b").alias("node"), F.col("l").alias("label"))
         best = offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
         hop = best.select(F.col("node").alias("label"), F.col("label").alias("label2"))
-        jumped = best.join(hop, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce("label2", "label")).alias("label")).checkpoint(eager=True)
+        jumped = reliable_checkpoint(best.join(hop, "label", "left").select(
+            "node", F.least(F.col("label"), F.coalesce("label2", "label")).alias("label")))
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
             F.col("label") != F.col("old")).limit(1).count()
         labels = jumped

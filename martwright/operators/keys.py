@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import format_key
-from martwright.session import ensure_checkpoint_dir
+from martwright.session import ensure_checkpoint_dir, reliable_checkpoint
 
 # bytes of input per range partition, and a ceiling relative to the session's shuffle width
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
@@ -106,7 +106,7 @@ def number_rows(df: DataFrame, order_by: list[Column | str], position_col: str =
     ranged = df.repartitionByRange(max(1, n_parts), *ordering).sortWithinPartitions(*ordering)
     if reliable:
         ensure_checkpoint_dir(spark)
-        ranged = ranged.checkpoint(eager=True)
+        ranged = reliable_checkpoint(ranged)
     located = ranged.withColumn(_PART, F.spark_partition_id()).withColumn(
         _POS, F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
     if not reliable:

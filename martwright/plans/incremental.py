@@ -24,7 +24,7 @@ from martwright.plans.dimensions import Dimensions
 from martwright.plans.facts import build_fact_sales
 from martwright.plans.quality import STAGING_CHECKS
 from martwright.plans.staging import Staged, staged_from_folder
-from martwright.session import new_work_dir
+from martwright.session import new_work_dir, reliable_checkpoint
 from martwright.sources import fs
 from martwright.sources.store import TableStore
 
@@ -54,7 +54,7 @@ def merge_into(spark: SparkSession, target: str, batch: DataFrame, key: str, ord
     else:
         merged = incoming
     # the new bucket contents are materialised before the overwrite reads and replaces the same folder
-    merged = merged.repartition(BUCKET).checkpoint(eager=True)
+    merged = reliable_checkpoint(merged.repartition(BUCKET))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET)
      .parquet(target))
 

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.session import reliable_checkpoint
 from martwright.functions.columns import great_circle_km
 from martwright.operators.checks import (
     Check,
@@ -102,7 +103,7 @@ def mart_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     staged = staged_from_folder(spark, folder)
     dims = Dimensions(staged).build_all()
     # the fact feeds five checks: materialise it once in the shared checkpoint folder
-    fact = build_fact_sales(staged, dims).checkpoint(eager=True)
+    fact = reliable_checkpoint(build_fact_sales(staged, dims))
     return run_checks(MART_CHECKS, mart_tables(staged, dims, fact))
 
 
