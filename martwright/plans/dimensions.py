@@ -9,6 +9,7 @@ shuffle) and broadcast: a five-character zip bounds that table to at most
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,9 +79,19 @@ class Dimensions:
 
     staged: Staged
     _built: dict[str, Keyed] = field(default_factory=dict)
+    _shared: dict[str, DataFrame] = field(default_factory=dict)
+    _lock: threading.Lock = field(default_factory=threading.Lock)
 
     def centroids(self) -> DataFrame:
-        return zip_centroid_table(self.staged.geolocation)
+        """Zip centroids, aggregated once and shared by the customer and seller dimensions.
+
+        The location table is large but its centroids are at most one row per
+        five-character zip, so keeping them persisted is cheap.
+        """
+        with self._lock:
+            if "centroids" not in self._shared:
+                self._shared["centroids"] = zip_centroid_table(self.staged.geolocation).persist()
+            return self._shared["centroids"]
 
     def _get(self, name: str, build) -> Keyed:
         if name not in self._built:
