@@ -182,7 +182,7 @@ def build_delivery_days_model(staged: Staged, seed: int = 13) -> DataFrame:
         (F.pmod(F.xxhash64("c_state"), F.lit(1000))).alias("state_code"))
     data = _filled(examples, DELIVERY_FEATURES)
     model = Pipeline(stages=[_assemble(DELIVERY_FEATURES), GBTRegressor(
-        maxIter=80, maxDepth=5, stepSize=0.1, lossType="absolute", subsamplingRate=0.8, seed=seed)]).fit(
+        maxIter=40, maxDepth=5, stepSize=0.2, lossType="absolute", subsamplingRate=0.8, seed=seed)]).fit(
         data.where(~held_out("order_id")))
     return model.transform(data.where(held_out("order_id"))).select(
         "order_id", F.col("prediction").alias("predicted_days"))
