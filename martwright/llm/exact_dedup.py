@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm.frames import free_name, stored, table
+from martwright.llm.frames import free_name, join_groups, stored, table
 
 PROBES = 4
 BITS_PER_ROW = 16
@@ -120,9 +120,9 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"), "text_sha256")
     suspects = rows.where("suspect").drop("suspect")
-    groups = suspects.groupBy("text_sha256").agg(
-        F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    grouped = suspects.join(groups, "text_sha256").select(
+    groups = stored(suspects.groupBy("text_sha256").agg(
+        F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")), "copy-groups")
+    grouped = join_groups(suspects, groups, "text_sha256", "group_size").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
     return alone.unionByName(grouped)
 

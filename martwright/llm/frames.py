@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martwright.session import new_work_dir
 
@@ -28,3 +29,18 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, share: int = 1000) -> DataFrame:
+    """Join ``rows`` to facts about their group when one group may hold a large part of all rows.
+
+    ``groups`` is a stored table with one row per ``key`` and the number of
+    members in ``size``.  At most ``share`` groups can each hold more than
+    1/``share`` of the members; those are broadcast and their rows stay where
+    they are.  The other groups are small enough for an ordinary join.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    is_hot = F.col(size) * share > total
+    hot = F.broadcast(groups.where(is_hot))
+    cold = rows.join(hot.select(key), key, "left_anti").join(groups.where(~is_hot), key)
+    return rows.join(hot, key).unionByName(cold)
