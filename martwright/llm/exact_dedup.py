@@ -52,8 +52,13 @@ def _merge(pairs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
     return once, twice
 
 
-def repeated_positions(hashes: DataFrame, bits: int) -> np.ndarray:
-    """The bitmap of filter positions that the single bigint column of ``hashes`` hits at least twice."""
+def filter_bits(rows: int) -> int:
+    """Size of a filter for this many hashes: a power of two, bounded by ``MAX_BITS``."""
+    return int(min(MAX_BITS, max(1 << 12, 1 << (max(1, rows) * BITS_PER_ROW - 1).bit_length())))
+
+
+def filled_positions(hashes: DataFrame, bits: int, level: str = "twice") -> np.ndarray:
+    """The bitmap of filter positions that the single bigint column of ``hashes`` hits at least ``once`` or ``twice``."""
     segment = min(bits, SEGMENT_BITS)
     schema = "lane int, segment int, once binary, twice binary"
 
@@ -86,24 +91,31 @@ def repeated_positions(hashes: DataFrame, bits: int) -> np.ndarray:
     parts = parts.groupBy("segment", "lane").applyInPandas(merge, schema)
     parts = parts.groupBy("segment").applyInPandas(merge, schema)
     found = np.zeros(bits // 8, np.uint8)
-    for row in parts.select("segment", "twice").toLocalIterator():
-        found[row.segment * segment // 8 : (row.segment + 1) * segment // 8] = np.frombuffer(row.twice, np.uint8)
+    for number, part in parts.select("segment", level).toLocalIterator():
+        found[number * segment // 8 : (number + 1) * segment // 8] = np.frombuffer(part, np.uint8)
     return found
 
 
-def may_repeat(df: DataFrame, text: Column) -> Column:
-    """A boolean column: false only for rows whose text occurs once in ``df``.  Reads ``df`` once."""
-    spark = df.sparkSession
-    rows = max(1, df.count())
-    bits = int(min(MAX_BITS, max(1 << 12, 1 << (rows * BITS_PER_ROW - 1).bit_length())))
-    found = spark.sparkContext.broadcast(repeated_positions(df.select(F.xxhash64(text).alias("h")), bits))
+def _probe(spark: SparkSession, positions: np.ndarray, hashes: Column) -> Column:
+    found, bits = spark.sparkContext.broadcast(positions), len(positions) * 8
 
     @F.pandas_udf("boolean")
-    def probe(hashes: pd.Series) -> pd.Series:
-        at = _positions(hashes.to_numpy(), bits)
+    def probe(values: pd.Series) -> pd.Series:
+        at = _positions(values.to_numpy(), bits)
         return pd.Series((found.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).all(axis=0))
 
-    return probe(F.xxhash64(text))
+    return probe(hashes)
+
+
+def may_repeat(df: DataFrame, text: Column) -> Column:
+    """A boolean column: false only for rows whose text occurs once in ``df``.  Reads ``df`` once."""
+    hashes = df.select(F.xxhash64(text).alias("h"))
+    return _probe(df.sparkSession, filled_positions(hashes, filter_bits(df.count())), F.xxhash64(text))
+
+
+def may_be_among(hashes: DataFrame, value: Column) -> Column:
+    """A boolean column: false only where the bigint ``value`` is not in the single column of ``hashes``."""
+    return _probe(hashes.sparkSession, filled_positions(hashes, filter_bits(hashes.count()), "once"), value)
 
 
 def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
