@@ -31,15 +31,18 @@ FROM sized WINDOW same AS (PARTITION BY html)
 
 def base32_sha1(data: Column) -> Column:
     """The SHA-1 of binary data in upper-case base 32, 32 characters without padding, as WARC digests are written."""
-    digest = F.sha1(data)
 
-    def letters(group: Column) -> Column:
-        # five hexadecimal digits are four letters
-        bits = F.conv(F.substring(digest, group * 5 + 1, F.lit(5)), 16, 10).cast("int")
+    def letters(bits: Column) -> Column:
         return F.concat(*[F.substring(F.lit(_BASE32), F.shiftright(bits, s).bitwiseAND(31) + 1, F.lit(1))
                           for s in (15, 10, 5, 0)])
 
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(7)), letters), "")
+    def encode(digest: Column) -> Column:
+        # five hexadecimal digits are four letters
+        groups = F.array(*[F.conv(F.substring(digest, at, 5), 16, 10).cast("int") for at in range(1, 41, 5)])
+        return F.array_join(F.transform(groups, letters), "")
+
+    # as an array element the digest is computed once, however often the expression below uses it
+    return F.transform(F.array(F.sha1(data)), encode)[0]
 
 
 def _line(name: str, value: Column | str) -> Column:
