@@ -123,13 +123,6 @@ def great_circle_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column, radi
     return F.lit(2.0 * radius_km) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
-def fold_accents(c: Column | str) -> Column:
-    """Lower case, accents removed (canonical decomposition, combining marks dropped),
-    runs of white space collapsed to one space and edges trimmed."""
-    decomposed = F.regexp_replace(F.normalize(F.lower(_col(c)), "NFD"), r"\p{M}+", "")
-    return F.trim(F.regexp_replace(decomposed, r"\s+", " "))
-
-
 def words(c: Column | str) -> Column:
     """Array of lower-cased maximal runs of Unicode letters and digits."""
     return F.regexp_extract_all(F.lower(_col(c)), F.lit(r"[\p{L}\p{Nd}]+"), 0)

@@ -10,7 +10,7 @@ diameter itself.
 
 Each round is two joins and a grouped minimum (partial aggregation, so a node
 with millions of neighbours is combined before the shuffle).  Labels are
-checkpointed every round to cut the lineage, so a lost executor only repeats
+written to the shared folder every round, so a lost executor only repeats
 the current round.
 """
 
@@ -19,27 +19,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.session import ensure_checkpoint_dir, reliable_checkpoint
+from martwright.session import stored
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component)`` for every node that has an edge; ``component`` is its smallest node id."""
-    ensure_checkpoint_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull())
-    both = reliable_checkpoint(e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    labels = reliable_checkpoint(both.groupBy(F.col("a").alias("node")).agg(
-        F.least(F.min("b"), F.first("a")).alias("label")))
-    for _ in range(max_rounds):
+    both = stored(e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "edges")
+    labels = stored(both.groupBy(F.col("a").alias("node")).agg(
+        F.least(F.min("b"), F.first("a")).alias("label")), "labels")
+    while True:
         offered = both.join(labels.select(F.col("node").alias("a"), F.col("label").alias("l")), "a").select(
             F.col("b").alias("node"), F.col("l").alias("label"))
         best = offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
         hop = best.select(F.col("node").alias("label"), F.col("label").alias("label2"))
-        jumped = reliable_checkpoint(best.join(hop, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce("label2", "label")).alias("label")))
+        jumped = stored(best.join(hop, "label", "left").select(
+            "node", F.least(F.col("label"), F.coalesce("label2", "label")).alias("label")), "labels")
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
             F.col("label") != F.col("old")).limit(1).count()
         labels = jumped
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")

@@ -2,15 +2,16 @@
 
 ``row_number().over(Window.orderBy(...))`` moves every row into one task.  Here
 the rows are range-partitioned on the sort key instead, sorted inside each
-partition, and frozen so partition numbers cannot
-change between the two passes below (persisted, or written to the checkpoint
-folder on request):
+partition, and written to the shared folder together with their partition number
+and their position in it.  Then
 
-1. count rows per partition (one small aggregate; at most one row per partition
-   reaches the driver, which turns the counts into running offsets);
-2. number each row as ``offset[partition] + position within partition``, where
-   the position comes from ``monotonically_increasing_id`` (its low 33 bits count
-   rows inside the partition).
+1. the rows per partition are counted (one small aggregate; at most one row per
+   partition reaches the driver, which turns the counts into running offsets);
+2. each row is numbered ``offset[partition] + position within partition``.
+
+Both steps read what was written, so the partition borders, which Spark samples
+anew whenever it plans a range partitioning, cannot change between them, and
+numbers do not depend on anything cached in the session.
 
 The sort must be a total order for the keys to be deterministic, so callers pass
 a unique tie-breaker after the business ordering.  Because the range partitioner
@@ -23,16 +24,14 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import format_key
-from martwright.session import ensure_checkpoint_dir, reliable_checkpoint
+from martwright.session import stored
 
-# bytes of input per range partition, and a ceiling relative to the session's shuffle width
+# bytes of input per range partition
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
-MAX_WIDTH_FACTOR = 4
 
 _PART = "__key_part"
 _POS = "__key_pos"
@@ -44,12 +43,6 @@ class Keyed:
 
     df: DataFrame
     rows: int
-    frozen: DataFrame | None = None
-
-    def release(self) -> None:
-        """Drop the persisted partitions once the keyed rows have been stored or used."""
-        if self.frozen is not None:
-            self.frozen.unpersist()
 
 
 def _ordering(order_by: list[Column | str]) -> list[Column]:
@@ -86,31 +79,20 @@ def range_partitions(df: DataFrame) -> int:
     size = estimated_bytes(df)
     if size is None or size >= 1 << 60:
         return width
-    return max(1, min(width * MAX_WIDTH_FACTOR, math.ceil(size / TARGET_PARTITION_BYTES)))
+    return max(1, math.ceil(size / TARGET_PARTITION_BYTES))
 
 
 def number_rows(df: DataFrame, order_by: list[Column | str], position_col: str = "position",
-                partitions: int | None = None, reliable: bool = False) -> Keyed:
+                partitions: int | None = None) -> Keyed:
     """Add ``position_col`` = 1..n in the given order (NULLs last), computed without one-task windows.
 
-    Returns the numbered frame and the exact row count.  The sorted partitions
-    are frozen so that the counting pass and the numbering pass see the same
-    partitions: by default they are persisted (one job computes and counts
-    them; a lost block is recomputed from the same shuffle, and a total order
-    sorts it identically), or with ``reliable=True`` written to the checkpoint
-    folder, which also cuts the lineage.
+    Returns the numbered frame and the exact row count.
     """
-    spark = df.sparkSession
-    n_parts = partitions or range_partitions(df)
     ordering = _ordering(order_by)
-    ranged = df.repartitionByRange(max(1, n_parts), *ordering).sortWithinPartitions(*ordering)
-    if reliable:
-        ensure_checkpoint_dir(spark)
-        ranged = reliable_checkpoint(ranged)
-    located = ranged.withColumn(_PART, F.spark_partition_id()).withColumn(
-        _POS, F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
-    if not reliable:
-        located = located.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = df.repartitionByRange(partitions or range_partitions(df), *ordering).sortWithinPartitions(*ordering)
+    # the low 33 bits of the generated id count the rows inside a partition
+    located = stored(ranged.withColumn(_PART, F.spark_partition_id()).withColumn(
+        _POS, F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)), "numbered")
     counts = {r[0]: r[1] for r in located.groupBy(_PART).count().collect()}
     offsets, running = [], 0
     for part in range(max(counts, default=-1) + 1):
@@ -118,8 +100,7 @@ def number_rows(df: DataFrame, order_by: list[Column | str], position_col: str =
         running += counts.get(part, 0)
     offset_col = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets] or [F.lit(0).cast("long")]),
                               F.col(_PART) + 1)
-    numbered = located.withColumn(position_col, offset_col + F.col(_POS) + 1).drop(_PART, _POS)
-    return Keyed(numbered, running, None if reliable else located)
+    return Keyed(located.withColumn(position_col, offset_col + F.col(_POS) + 1).drop(_PART, _POS), running)
 
 
 def assign_ordered_keys(df: DataFrame, order_by: list[Column | str], prefix: str, key_col: str,
@@ -132,7 +113,7 @@ def assign_ordered_keys(df: DataFrame, order_by: list[Column | str], prefix: str
     numbered = number_rows(df, order_by, "__position", partitions)
     keyed = numbered.df.withColumn(key_col, format_key(prefix, F.col("__position")))
     cols = [key_col] + [c for c in df.columns if c != key_col]
-    return Keyed(keyed.select(*cols), numbered.rows, numbered.frozen)
+    return Keyed(keyed.select(*cols), numbered.rows)
 
 
 def surrogate_keys_for(df: DataFrame, value_col: str, prefix: str, key_col: str) -> Keyed:

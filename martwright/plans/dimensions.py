@@ -33,43 +33,52 @@ def _with_centroid(entities: DataFrame, zip_col: str, centroids: DataFrame) -> D
     return entities.join(c, entities[zip_col] == c["zip_code_prefix"], "left").drop("zip_code_prefix")
 
 
-def build_dim_customers(stg_customers: DataFrame, centroids: DataFrame) -> Keyed:
-    located = _with_centroid(
+def customer_rows(stg_customers: DataFrame, centroids: DataFrame) -> DataFrame:
+    return _with_centroid(
         stg_customers.select("customer_id", "customer_unique_id",
                              F.col("customer_zip_code_prefix").alias("zip_code")),
         "zip_code", centroids)
+
+
+def build_dim_customers(stg_customers: DataFrame, centroids: DataFrame) -> Keyed:
     # Records of one person are ordered by customer_id, then by the remaining
     # columns, so the numbering is a total order and reproducible.
-    return assign_ordered_keys(
-        located, ["customer_unique_id", "customer_id", "zip_code"], "C", "customer_key")
+    return assign_ordered_keys(customer_rows(stg_customers, centroids),
+                               ["customer_unique_id", "customer_id", "zip_code"], "C", "customer_key")
+
+
+def seller_rows(stg_sellers: DataFrame, centroids: DataFrame) -> DataFrame:
+    return _with_centroid(stg_sellers.select("seller_id", F.col("seller_zip_code_prefix").alias("zip_code")),
+                          "zip_code", centroids)
 
 
 def build_dim_sellers(stg_sellers: DataFrame, centroids: DataFrame) -> Keyed:
-    located = _with_centroid(
-        stg_sellers.select("seller_id", F.col("seller_zip_code_prefix").alias("zip_code")),
-        "zip_code", centroids)
-    return assign_ordered_keys(located, ["seller_id", "zip_code"], "S", "seller_key")
+    return assign_ordered_keys(seller_rows(stg_sellers, centroids), ["seller_id", "zip_code"], "S", "seller_key")
 
 
-def build_dim_products(stg_products: DataFrame, stg_translation: DataFrame) -> Keyed:
+def product_rows(stg_products: DataFrame, stg_translation: DataFrame) -> DataFrame:
     # The lookup is one row per category; it is joined like any other side and
     # adaptive execution broadcasts it once it has seen its size.
     named = lookup_join(stg_products, stg_translation, "product_category_name", "left")
-    cols = ["product_id", "product_category_name", "product_category_name_english",
-            "product_name_length", "product_description_length", "product_photos_qty",
-            "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm"]
-    named = named.select(*cols)
-    return assign_ordered_keys(named, ["product_id", F.xxhash64(*cols).asc()], "P", "product_key")
+    return named.select(
+        "product_id", "product_category_name", "product_category_name_english",
+        "product_name_length", "product_description_length", "product_photos_qty",
+        "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm")
+
+
+def build_dim_products(stg_products: DataFrame, stg_translation: DataFrame) -> Keyed:
+    named = product_rows(stg_products, stg_translation)
+    return assign_ordered_keys(named, ["product_id", F.xxhash64(*named.columns).asc()], "P", "product_key")
+
+
+def day_rows(stg_orders: DataFrame, stg_reviews: DataFrame) -> DataFrame:
+    days = stg_orders.select(to_day("order_purchase_ts").alias("full_date")).union(
+        stg_reviews.select(to_day("review_creation_date").alias("full_date"))).distinct()
+    return days.select(*date_parts_row("full_date"))
 
 
 def build_dim_date(stg_orders: DataFrame, stg_reviews: DataFrame) -> Keyed:
-    days = (
-        stg_orders.select(to_day("order_purchase_ts").alias("full_date"))
-        .union(stg_reviews.select(to_day("review_creation_date").alias("full_date")))
-        .distinct()
-    )
-    keyed = assign_ordered_keys(days, ["full_date"], "D", "date_key")
-    return Keyed(keyed.df.select("date_key", *date_parts_row("full_date")), keyed.rows, keyed.frozen)
+    return assign_ordered_keys(day_rows(stg_orders, stg_reviews), ["full_date"], "D", "date_key")
 
 
 @dataclass

@@ -87,3 +87,15 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     frozen = cached.checkpoint(eager=True)
     cached.unpersist()
     return frozen
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and read it back.
+
+    Later jobs read the table instead of computing it again, a lost executor
+    costs no more than the tasks it was running, and nothing stays cached in the
+    session.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -3,8 +3,10 @@ HDFS or an object store, exactly as Spark itself sees them."""
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -46,16 +48,33 @@ def make_dirs(spark: SparkSession, path: str) -> None:
 
 
 def write_text_new(spark: SparkSession, path: str, text: str) -> bool:
-    """Create a new small file; returns False if it already exists (creation is the commit)."""
-    fs, p = _fs(spark, path)
-    try:
-        out = fs.create(p, False)
-    except Exception:
-        return False
+    """Publish a new small file, complete or not at all; returns False if ``path`` already exists.
+
+    The text is written to a temporary file beside it, which is then renamed
+    without overwriting, so a stop midway leaves no partial file under ``path``.
+    """
+    jvm = spark.sparkContext._jvm
+    folder, _, name = path.rpartition("/")
+    scratch = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
+    fs, p = _fs(spark, scratch)
+    out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if exists(spark, path):
+        delete_own(spark, scratch)
+        return False
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.NONE
+    try:
+        context.rename(fs.makeQualified(p), fs.makeQualified(jvm.org.apache.hadoop.fs.Path(path)), options)
+    except Py4JJavaError as problem:
+        delete_own(spark, scratch)
+        if "FileAlreadyExists" in str(problem.java_exception):
+            return False
+        raise
     return True
 
 
@@ -81,12 +100,15 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-def read_head(spark: SparkSession, path: str, size: int = 65536) -> bytes:
-    """The first ``size`` bytes of a file (a bounded read on the driver)."""
+def read_line(spark: SparkSession, path: str, size: int = 65536) -> bytes:
+    """The first line of a file, line feed included, however long it is."""
     fs, p = _fs(spark, path)
     stream = fs.open(p)
     try:
-        return bytes(stream.readNBytes(size))
+        line = b""
+        while b"\n" not in line and (more := bytes(stream.readNBytes(size))):
+            line += more
+        return line[: line.find(b"\n") + 1] or line
     finally:
         stream.close()
 

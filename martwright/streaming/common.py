@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from martwright.sources import fs
 from martwright.sources.raw import RAW_SCHEMAS
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -26,10 +27,16 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def read_parquet_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files landing in ``folder`` with the table's declared raw schema."""
-    return (spark.readStream.schema(RAW_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+def read_parquet_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files landing in ``folder`` with the table's declared raw schema.
+
+    A micro-batch takes all files that have landed, unless a limit is given.
+    """
+    return spark.readStream.schema(RAW_SCHEMAS[table]).options(**file_limit(files_per_batch)).parquet(folder)
+
+
+def file_limit(files_per_batch: int | None) -> dict[str, int]:
+    return {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
 
 
 def write_updates(updates: DataFrame, sink: str, checkpoint: str, name: str) -> StreamingQuery:
@@ -43,10 +50,9 @@ def write_updates(updates: DataFrame, sink: str, checkpoint: str, name: str) ->
 def latest_state(spark: SparkSession, sink: str, keys: list[str], schema: str) -> DataFrame:
     """Current totals per key: the row written by the highest batch id."""
     full = f"{schema}, __batch bigint"
-    try:
-        rows = spark.read.schema(full).parquet(sink)
-    except Exception:
+    if not fs.exists(spark, sink):
         return spark.createDataFrame([], schema)
+    rows = spark.read.schema(full).parquet(sink)
     values = [c for c in rows.columns if c not in keys and c not in ("__batch", "batch")]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("__batch")).alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])

@@ -16,16 +16,16 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from martwright.sources.csv_folder import MISSING_TOKENS, _columns_of
 from martwright.sources.raw import RAW_SCHEMAS
-from martwright.streaming.common import run_to_end
+from martwright.streaming.common import file_limit, run_to_end
 
 
 def ingest_csv_stream(spark: SparkSession, landing: str, table: str, target: str, checkpoint: str,
-                      files_per_batch: int = 1) -> None:
+                      files_per_batch: int | None = None) -> None:
     cols = _columns_of(RAW_SCHEMAS[table])
     text = StructType([StructField(c, StringType()) for c, _ in cols])
     stream = (spark.readStream.schema(text)
               .options(header=True, multiLine=True, escape='"', quote='"', encoding="UTF-8", emptyValue="",
-                       mode="FAILFAST", maxFilesPerTrigger=files_per_batch)
+                       mode="FAILFAST", **file_limit(files_per_batch))
               .csv(landing))
     typed = [(F.when(F.col(c).isin(MISSING_TOKENS), F.lit(None)).otherwise(F.col(c))).cast(t).alias(c)
              for c, t in cols]

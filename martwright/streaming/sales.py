@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.columns import SUM_MONEY, to_day
 from martwright.plans.staging import clean_order_items, clean_order_reviews, clean_orders
+from martwright.sources import fs
 from martwright.streaming.common import (
     latest_state,
     read_parquet_stream,
@@ -105,10 +106,8 @@ def hourly_orders_stream(spark: SparkSession, orders_in: str, sink: str, checkpo
 
 def hourly_orders_result(spark: SparkSession, sink: str) -> DataFrame:
     """Per hour: order rows, distinct orders and distinct delivered orders, from all batches so far."""
-    try:
-        parts = spark.read.schema(_HOUR_PARTS).parquet(sink)
-    except Exception:
-        parts = spark.createDataFrame([], _HOUR_PARTS)
+    parts = (spark.read.schema(_HOUR_PARTS).parquet(sink) if fs.exists(spark, sink)
+             else spark.createDataFrame([], _HOUR_PARTS))
     per_order = parts.groupBy("window_start", "order_id").agg(
         F.sum("rows").alias("rows"), F.bool_or("delivered").alias("delivered"))
     return per_order.groupBy("window_start").agg(

@@ -4,18 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import glob
 import math
 import os
 
 import duckdb
 
-from martwright.sources.raw import RAW_TABLES
-
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in RAW_TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
+        name = os.path.basename(path).removesuffix(".parquet")
         con.execute(f"create view {name} as select * from read_parquet('{path}')")
     return con
 

@@ -181,3 +181,19 @@ def test_check_operators(spark):
     child = spark.createDataFrame([("a",), ("z",), ("z",), (None,)], "k string")
     parent = spark.createDataFrame([("a",)], "k string")
     assert [r.k for r in relationship_violations(child, "k", parent, "k").collect()] == ["z", "z"]
+
+
+def test_keys_follow_a_replaced_file_and_outlive_any_cache(spark, tmp_path):
+    import pandas as pd
+
+    def keyed():
+        rows = spark.read.parquet(str(tmp_path))
+        return assign_ordered_keys(rows, ["v"], "K", "k", partitions=8)
+
+    pd.DataFrame({"v": range(5000)}).to_parquet(tmp_path / "a.parquet")
+    first = keyed()
+    pd.DataFrame({"v": range(7000, 7010)}).to_parquet(tmp_path / "a.parquet")
+    spark.catalog.clearCache()
+    assert [r.k for r in first.df.orderBy("v").collect()] == [f"K{i:08d}" for i in range(1, 5001)]
+    assert keyed().rows == 10
+    assert not spark.sparkContext._jsc.getPersistentRDDs()

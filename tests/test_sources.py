@@ -9,7 +9,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.sources.csv_folder import load_csv_folder, read_csv_file, table_name_for
+from martwright.sources import fs
+from martwright.sources.csv_folder import line_separator, load_csv_folder, read_csv_file, table_name_for
 from martwright.sources.jdbc import JdbcSettings, ensure_schema, read_table, replace_table
 from martwright.sources.store import TableStore
 
@@ -69,8 +70,73 @@ def test_reload_replaces_and_bad_file_is_reported(spark, folder):
     results = {r.table_name: r for r in load_csv_folder(spark, folder, "", store)}
     assert results["b"].status == "failed" and results["b"].rows_loaded is None and results["b"].error
     assert results["a"].status == "loaded" and results["a"].rows_loaded == 1
-    assert [tuple(r) for r in store.read("a").collect()] == [("5", "6")]
-    assert store.read("c").count() == 1
+    assert [tuple(r) for r in store.read("raw.a").collect()] == [("5", "6")]
+    assert store.read("raw.c").count() == 1
+
+
+def test_columns_go_by_header_name(spark, folder):
+    write(folder, "sellers_dataset.csv", b"seller_state,seller_city,seller_id,seller_zip_code_prefix\nSP,santos,s1,7\n")
+    path = os.path.join(folder, "sellers_dataset.csv")
+    assert read_csv_file(spark, path, "sellers_dataset").first().asDict() == {
+        "seller_id": "s1", "seller_zip_code_prefix": 7, "seller_city": "santos", "seller_state": "SP"}
+    write(folder, "sellers_dataset.csv", b"seller_id,seller_state,seller_city\ns1,SP,santos\n")
+    with pytest.raises(ValueError, match="seller_zip_code_prefix"):
+        read_csv_file(spark, path, "sellers_dataset")
+
+
+def test_row_separator_after_a_very_long_header(spark, folder):
+    names = [f"column_{i:06d}" for i in range(6000)]
+    write(folder, "wide.csv", (",".join(names) + "\r\n" + ",".join(["v"] * 6000) + "\r\n").encode())
+    assert line_separator(spark, os.path.join(folder, "wide.csv")) == "\r\n"
+
+
+def test_failed_file_is_tried_again_and_a_finished_load_is_not(spark, folder, monkeypatch):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    write(folder, "a.csv", b"x\n1\n")
+    write(folder, "b.csv", b"y\n1\n")
+    whole = TableStore.write
+
+    def failing(self, name, *args, **options):
+        if name == "raw.b":
+            raise OSError("storage is away")
+        return whole(self, name, *args, **options)
+
+    monkeypatch.setattr(TableStore, "write", failing)
+    assert {r.table_name: r.status for r in load_csv_folder(spark, folder, "", store)} == {"a": "loaded", "b": "failed"}
+    monkeypatch.undo()
+    assert {r.table_name: r.status for r in load_csv_folder(spark, folder, "", store)} == {"a": "loaded", "b": "loaded"}
+    published = len(store.snapshots())
+    load_csv_folder(spark, folder, "", store)
+    assert len(store.snapshots()) == published
+
+
+def test_raw_table_named_like_a_mart_leaves_the_mart_alone(spark, folder):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store.commit({"fact_sales": store.write("fact_sales", spark.range(4), store.new_version())[0]})
+    write(folder, "fact_sales.csv", b"x\n1\n")
+    load_csv_folder(spark, folder, "", store)
+    assert store.read("fact_sales").count() == 4 and store.read("raw.fact_sales").count() == 1
+
+
+def test_a_stop_while_publishing_leaves_the_store_readable(spark, monkeypatch):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store.commit({"t": store.write("t", spark.range(3), store.new_version())[0]})
+    part = store.write("t", spark.range(9), store.new_version())[0]
+    with monkeypatch.context() as patch:
+        # the file has been written, but the run stops before it gets its final name
+        patch.setattr(fs, "exists", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            store.commit({"t": part})
+    assert store.read("t").count() == 3
+    store.commit({"t": part})
+    assert store.read("t").count() == 9
+
+
+def test_publishing_never_overwrites(spark, folder):
+    assert fs.write_text_new(spark, f"{folder}/s.json", "first")
+    assert not fs.write_text_new(spark, f"{folder}/s.json", "second")
+    assert fs.read_text(spark, f"{folder}/s.json") == "first"
+    assert [e.name for e in fs.list_dir(spark, folder) if not e.name.endswith(".crc")] == ["s.json"]
 
 
 def test_store_publishes_only_on_commit(spark):
