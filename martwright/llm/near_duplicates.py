@@ -71,10 +71,10 @@ def shingle_hashes(texts: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np
     return mix64(rolled[whole]), kept[column.offsets], keys
 
 
-def signatures(shingles: np.ndarray, begins: np.ndarray) -> np.ndarray:
+def signatures(shingles: np.ndarray, begins: np.ndarray, coordinates: int = COORDINATES) -> np.ndarray:
     """One 32-bit minimum hash per text and coordinate; texts must not be empty."""
-    out = np.empty((len(begins) - 1, COORDINATES), np.uint32)
-    scrambles = mix64(np.arange(1, COORDINATES + 1)) | _U(1)
+    out = np.empty((len(begins) - 1, coordinates), np.uint32)
+    scrambles = mix64(np.arange(1, coordinates + 1)) | _U(1)
     for k, scramble in enumerate(scrambles):
         out[:, k] = np.minimum.reduceat(((shingles * scramble) >> _U(32)).astype(np.uint32), begins[:-1])
     return out

@@ -28,11 +28,13 @@ from martwright.llm.labelled import id_remainder, labelled_texts
 from martwright.llm.near_duplicates import shingle_hashes, signatures
 from martwright.llm.words import WordColumn, mix64, slices, split_words, word_hashes
 
-PER_LABEL = 6000
+PER_LABEL = 2000
 HELD_OUT_FOLDS = 5
 WEIGHTS = 1 << 20
 BEGINNINGS = (3, 4, 5, 6)
 WINDOW = 32
+# windows around toxic words, and as many from everywhere, that the field is fitted to
+WINDOWS = 10_000
 # clean words mistaken for toxic that each refit learns from
 MISTAKES = 5000
 
@@ -50,7 +52,7 @@ def word_features(words: pa.Array) -> np.ndarray:
     """Feature numbers of each word: the whole word and its first letters, at several lengths."""
     columns = [word_hashes(words)]
     columns += [word_hashes(pc.utf8_slice_codeunits(words, 0, n)) + np.uint64(n) for n in BEGINNINGS]
-    return np.stack([(mix64(c) % np.uint64(WEIGHTS)).astype(np.int64) for c in columns], axis=1)
+    return np.stack([(mix64(c) % np.uint64(WEIGHTS)).astype(np.int32) for c in columns], axis=1)
 
 
 def _ratios(unary: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,16 +97,18 @@ def word_probabilities(unary: np.ndarray, offsets: np.ndarray, moves: np.ndarray
 
 def _without_near_copies(texts: pa.Array) -> np.ndarray:
     """Which texts to learn from: the first of texts that share three sampled shingles, so copies count once."""
-    shingles, begins, _ = shingle_hashes(texts)
-    keep = np.diff(begins) > 0
-    signs = signatures(shingles, np.append(begins[:-1][keep], len(shingles))).astype(np.uint64)
-    fresh = np.ones(len(signs), bool)
-    for k in range(0, 24, 3):
-        band = mix64(mix64(mix64(signs[:, k]) + signs[:, k + 1]) + signs[:, k + 2])
-        first = np.zeros(len(signs), bool)
+    bands = []
+    for part in slices([pa.RecordBatch.from_arrays([texts], names=["text"])], "text"):
+        shingles, begins, _ = shingle_hashes(part.column("text"))
+        found, filled = np.zeros((part.num_rows, 24), np.uint64), np.diff(begins) > 0
+        if filled.any():
+            found[filled] = signatures(shingles, np.append(begins[:-1][filled], len(shingles)), 24)
+        bands.append(mix64(mix64(mix64(found[:, ::3]) + found[:, 1::3]) + found[:, 2::3]))
+    keep = np.ones(len(texts), bool)
+    for band in np.concatenate(bands).T:
+        first = np.zeros(len(texts), bool)
         first[np.unique(band, return_index=True)[1]] = True
-        fresh &= first
-    keep[keep] = fresh
+        keep &= first
     return keep
 
 
@@ -145,20 +149,23 @@ def train(texts: list[str], labels: list[int], rounds: int = 40, refits: int = 3
     features = word_features(column.distinct)
     if not len(column.codes):
         return ToxicityModel(np.zeros(WEIGHTS, np.float32), -12.0, np.zeros((2, 2)))
-    marked = toxic_features(column, features, toxic)[features].any(axis=1)
-    tags = marked[column.codes] & toxic[column.owners]
+    telling = toxic_features(column, features, toxic)
+    tags = telling[features].any(axis=1)[column.codes] & toxic[column.owners]
+    # only telling features get a weight; all others share number 0, which stays without one
+    numbers = np.where(telling, np.cumsum(telling), 0).astype(np.int32)
+    features = numbers[features]
 
     # windows around toxic words and from everywhere; then also around clean words the field takes for toxic
     draw = np.random.default_rng(7)
     width = min(WINDOW, len(tags))
-    middles = np.concatenate([np.flatnonzero(tags), draw.integers(0, len(tags), max(5000, 2 * int(tags.sum())))])
+    middles = np.concatenate([draw.permutation(np.flatnonzero(tags))[:WINDOWS], draw.integers(0, len(tags), WINDOWS)])
     for _ in range(refits + 1):
         at = np.clip(middles - width // 2, 0, len(tags) - width) + np.arange(width)[:, None]
-        model = _fit(tags[at].astype(np.float64), features[column.codes[at]], rounds)
+        model = _fit(tags[at].astype(np.float64), features[column.codes[at]], int(telling.sum()) + 1, rounds)
         p = word_probabilities(_unary(model, features)[column.codes], column.offsets, model.moves)
         wrong = np.flatnonzero((p > 0.05) & ~tags)
         middles = np.concatenate([middles, draw.permutation(wrong)[:MISTAKES]])
-    return model
+    return ToxicityModel(np.where(telling, model.weights[numbers], 0).astype(np.float32), model.bias, model.moves)
 
 
 def _unary(model: ToxicityModel, features: np.ndarray) -> np.ndarray:
@@ -166,10 +173,10 @@ def _unary(model: ToxicityModel, features: np.ndarray) -> np.ndarray:
     return model.weights[features].sum(axis=1, dtype=np.float64) + model.bias
 
 
-def _fit(y: np.ndarray, active: np.ndarray, rounds: int) -> ToxicityModel:
+def _fit(y: np.ndarray, active: np.ndarray, size: int, rounds: int) -> ToxicityModel:
     """Maximise the likelihood of tag sequences ``y`` (steps x windows) by adaptive gradient steps."""
-    grown, grown_bias, grown_moves = np.full(WEIGHTS, 1e-6), 1e-6, np.full((2, 2), 1e-6)
-    weights, bias, moves = np.zeros(WEIGHTS), -4.0, np.zeros((2, 2))
+    grown, grown_bias, grown_moves = np.full(size, 1e-6), 1e-6, np.full((2, 2), 1e-6)
+    weights, bias, moves = np.zeros(size), -4.0, np.zeros((2, 2))
     a, b = y[:-1], y[1:]
     observed = np.array([[((1 - a) * (1 - b)).mean(), ((1 - a) * b).mean()], [(a * (1 - b)).mean(), (a * b).mean()]])
     for _ in range(rounds):
@@ -179,7 +186,8 @@ def _fit(y: np.ndarray, active: np.ndarray, rounds: int) -> ToxicityModel:
         later = np.exp(np.clip(unary[1:], -30, 30)) * back[1:]
         pairs = np.stack([np.ones_like(later), later, ahead[:-1], ahead[:-1] * later]) * np.exp(moves).reshape(4, 1, 1)
         missing = observed - (pairs / pairs.sum(axis=0)).mean(axis=(1, 2)).reshape(2, 2)
-        step = np.bincount(active.ravel(), np.repeat(error.ravel(), active.shape[2]), WEIGHTS) - 0.01 * weights
+        step = np.bincount(active.ravel(), np.repeat(error.ravel(), active.shape[2]), size) - 0.01 * weights
+        step[0] = 0
         grown += step**2
         weights += 0.5 * step / np.sqrt(grown)
         grown_bias += error.sum() ** 2
