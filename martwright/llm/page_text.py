@@ -57,6 +57,10 @@ INLINE = {
 }
 
 
+# tags common in running text; without labelled pages to learn from they count less against a stretch
+TEXT_TAGS = ("p", "h1", "h2", "h3", "h4", "h5", "h6", "b", "i", "em", "strong", "br", "blockquote")
+
+
 class Token(NamedTuple):
     """A piece of text or a tag; ``place`` is 1 inside the labelled element, -1 outside, 0 on unlabelled pages."""
 
@@ -110,8 +114,8 @@ class Weights(NamedTuple):
     """Scores of a word, of each known tag, and of any other tag."""
 
     word: float = 1.0
-    tags: dict[str, float] = {}
-    other: float = -1.5
+    tags: dict[str, float] = dict.fromkeys(TEXT_TAGS, -0.1)
+    other: float = -1.0
 
 
 def learn_weights(pages: list[str]) -> Weights:
