@@ -115,12 +115,13 @@ def days_between(later: Column | str, earlier: Column | str) -> Column:
 
 
 def great_circle_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column, radius_km: float = 6371.0) -> Column:
-    """Haversine distance on a sphere of the given radius."""
+    """Haversine distance on a sphere of the given radius; NULL if any coordinate is."""
     p1, p2 = F.radians(lat1.cast("double")), F.radians(lat2.cast("double"))
     dp = p2 - p1
     dl = F.radians(lng2.cast("double")) - F.radians(lng1.cast("double"))
     a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
-    return F.lit(2.0 * radius_km) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+    # rounding may carry the root of antipodal points past one
+    return F.lit(2.0 * radius_km) * F.asin(F.when(a > 1, F.lit(1.0)).otherwise(F.sqrt(a)))
 
 
 def words(c: Column | str) -> Column:

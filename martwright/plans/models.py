@@ -9,7 +9,7 @@ training and only they are scored.
 * ``review_score_model``: will a review be low (score 1 or 2)?  Uses delivery
   timing, order contents, payments and products, never the review itself.
 * ``delivery_days_model``: days from purchase to delivery, from what is known at
-  purchase time (time of purchase, where buyer and seller are, what was bought).
+  purchase time (the day of purchase, where buyer and sellers are).
 * ``review_text_score_model``: positive or negative review from its words
   (hashed term frequencies weighted by inverse document frequency).
 """
@@ -25,6 +25,7 @@ from pyspark.ml.feature import (
     RegexTokenizer,
     SQLTransformer,
     StandardScaler,
+    StringIndexer,
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
@@ -54,27 +55,9 @@ def _filled(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def order_item_features(staged: Staged) -> DataFrame:
-    """Per order: item count, sellers, products, price and freight totals, product measures."""
-    items = staged.order_items.join(staged.products.select(
-        "product_id", "product_photos_qty", "product_weight_g", "product_description_length",
-        "product_length_cm", "product_height_cm", "product_width_cm"), "product_id", "left")
-    volume = F.col("product_length_cm") * F.col("product_height_cm") * F.col("product_width_cm")
-    return items.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("n_items"), F.count_distinct("seller_id").alias("n_sellers"),
-        F.count_distinct("product_id").alias("n_products"),
-        F.sum(F.col("price").cast("double")).alias("price_sum"),
-        F.sum(F.col("freight_value").cast("double")).alias("freight_sum"),
-        F.avg("product_photos_qty").alias("photos"), F.sum(F.col("product_weight_g").cast("double")).alias("weight"),
-        F.sum(volume.cast("double")).alias("volume"),
-        F.avg("product_description_length").alias("description_length"))
-
-
-def order_payment_features(staged: Staged) -> DataFrame:
-    ptype = F.lower(F.btrim("payment_type", F.lit(" ")))
-    return staged.order_payments.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("n_payments"), F.max("payment_installments").alias("installments"),
-        F.sum("payment_value").alias("paid"), F.max((ptype == "voucher").cast("int")).alias("voucher"),
-        F.max((ptype == "boleto").cast("int") + (ptype == "bank_slip").cast("int")).alias("slip"))
+    """Items and sellers per order."""
+    return staged.order_items.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n_items"), F.count_distinct("seller_id").alias("n_sellers"))
 
 
 def order_timing_features(staged: Staged) -> DataFrame:
@@ -88,36 +71,40 @@ def order_timing_features(staged: Staged) -> DataFrame:
         "order_id", "customer_id",
         (F.col("status") == "delivered").cast("double").alias("is_delivered"),
         F.col("d").isNull().cast("double").alias("no_delivery"),
-        days_between("d", "e").alias("late_days"), (F.col("d") > F.col("e")).cast("double").alias("is_late"),
-        # days late, with an undelivered order counted as very late
-        F.least(F.greatest(F.coalesce(days_between("d", "e"), F.lit(60.0)), F.lit(-30.0)), F.lit(60.0))
-        .alias("lateness"),
+        (F.col("d") > F.col("e")).cast("double").alias("is_late"),
+        # days late on a logarithmic scale, early deliveries negative: a month more matters less than a week at first
+        (F.signum(days_between("d", "e")) * F.log1p(F.abs(days_between("d", "e")))).alias("lateness"),
         days_between("d", "p").alias("delivery_days"), days_between("e", "p").alias("promised_days"),
         days_between("a", "p").alias("approval_days"), days_between("c", "a").alias("handover_days"),
         days_between("d", "c").alias("carrier_days"))
 
 
-def target_mean(train: DataFrame, key: str, label: str, name: str, prior_weight: float = 20.0) -> DataFrame:
-    """Smoothed mean label per key, learned from training rows only (one row per key)."""
-    overall = train.agg(F.avg(label)).collect()[0][0]
-    return train.groupBy(key).agg(
-        ((F.sum(label) + F.lit(prior_weight * overall)) / (F.count(F.lit(1)) + F.lit(prior_weight))).alias(name))
+def with_group_rate(examples: DataFrame, key: str, label: str, name: str, prior_weight: float) -> DataFrame:
+    """Add the smoothed mean label of each example's group, learned from training examples other than itself."""
+    training = ~held_out("order_id")
+    overall = examples.where(training).agg(F.avg(label)).first()[0] or 0.0
+    groups = examples.where(training).groupBy(key).agg(F.sum(label).alias("__sum"), F.count(F.lit(1)).alias("__n"))
+    own = training.cast("int")
+    others = F.coalesce(F.col("__n"), F.lit(0)) - own
+    total = F.coalesce(F.col("__sum"), F.lit(0.0)) - own * F.col(label)
+    # a NULL key is a group too, but no join partner: it falls back to the overall mean
+    rate = F.when(F.col("__n").isNull(), F.lit(overall)).otherwise(
+        (total + F.lit(prior_weight * overall)) / (others + F.lit(prior_weight)))
+    return examples.join(groups, key, "left").withColumn(name, rate).drop("__sum", "__n")
 
 
-REVIEW_FEATURES = ["is_delivered", "no_delivery", "lateness", "is_late", "seller_low_rate"]
+REVIEW_FEATURES = ["is_delivered", "no_delivery", "lateness", "is_late", "delivery_days", "seller_low_rate", "n_items",
+                   "n_sellers"]
 
 
 def build_review_score_model(raw_reviews: DataFrame, staged: Staged, seed: int = 11) -> DataFrame:
     known = staged.orders.select("order_id").distinct()
     examples = raw_reviews.join(known, "order_id", "left_semi").groupBy("review_id", "order_id").agg(
         (F.min("review_score") <= 2).cast("double").alias("label"))
-    feats = (order_timing_features(staged).join(order_item_features(staged), "order_id", "left")
-             .join(order_payment_features(staged), "order_id", "left"))
+    feats = order_timing_features(staged).join(order_item_features(staged), "order_id", "left")
     main_seller = staged.order_items.groupBy("order_id").agg(F.min("seller_id").alias("main_seller"))
     examples = examples.join(main_seller, "order_id", "left")
-    # smoothed share of low reviews per seller, from training examples only
-    seller_rate = target_mean(examples.where(~held_out("order_id")), "main_seller", "label", "seller_low_rate", 30.0)
-    examples = examples.join(seller_rate, "main_seller", "left")
+    examples = with_group_rate(examples, "main_seller", "label", "seller_low_rate", 30.0)
     data = _filled(examples.join(feats, "order_id", "left"), REVIEW_FEATURES)
     # a regularised linear model on standardised features ranks steadily even with few examples
     model = Pipeline(stages=[_assemble(REVIEW_FEATURES),
@@ -133,57 +120,55 @@ def review_score_model(spark: SparkSession, folder: str) -> DataFrame:
                                     staged_from_folder(spark, folder))
 
 
-DELIVERY_FEATURES = ["day_number", "month", "weekday", "hour", "day_of_year", "c_lat", "c_lng", "s_lat", "s_lng",
-                     "distance_km", "same_state", "n_items", "n_sellers", "n_products", "price_sum", "freight_sum",
-                     "photos", "weight", "volume", "description_length", "state_code", "seller_mean_days",
-                     "state_mean_days", "week_mean_days", "route_mean_days"]
+# the day carries slow and fast periods of the carriers; the states' own speeds are learned from their codes
+DELIVERY_FEATURES = ["day_number", "distance_km", "same_state"]
 
 
-def build_delivery_days_model(staged: Staged, seed: int = 13) -> DataFrame:
-    centroids = F.broadcast(zip_centroid_table(staged.geolocation))  # one row per five-character zip
+def _located(places: DataFrame, staged: Staged, state: str, lat: str, lng: str) -> DataFrame:
+    """Add the mean point of each place's ``zip``, or of its state where the zip has no location."""
+    zips = zip_centroid_table(staged.geolocation)
+    states = staged.geolocation.groupBy(F.col("geolocation_state").alias(state)).agg(
+        F.avg("geolocation_lat").alias("__lat"), F.avg("geolocation_lng").alias("__lng"))
+    # one row per five-character zip and per state
+    found = places.join(F.broadcast(zips), places["zip"] == zips["zip_code_prefix"], "left").join(
+        F.broadcast(states), state, "left")
+    return found.select(*[c for c in places.columns if c != "zip"],
+                        F.coalesce(F.col("geolocation_lat").cast("double"), F.col("__lat")).alias(lat),
+                        F.coalesce(F.col("geolocation_lng").cast("double"), F.col("__lng")).alias(lng))
+
+
+def delivery_examples(staged: Staged) -> DataFrame:
+    """One row per delivered order: what was known at its purchase, and the days it took (``label``)."""
     orders = staged.orders.where(
         (F.col("order_status") == "delivered") & F.col("order_purchase_ts").isNotNull()
         & F.col("order_delivered_customer_ts").isNotNull()).select(
         "order_id", "customer_id", "order_purchase_ts",
         days_between("order_delivered_customer_ts", "order_purchase_ts").alias("label")).distinct()
-    cust = staged.customers.select("customer_id", F.col("customer_state").alias("c_state"),
-                                   F.col("customer_zip_code_prefix").alias("z")).join(
-        centroids.select(F.col("zip_code_prefix").alias("z"), F.col("geolocation_lat").cast("double").alias("c_lat"),
-                         F.col("geolocation_lng").cast("double").alias("c_lng")), "z", "left").drop("z")
-    sellers = staged.sellers.select("seller_id", F.col("seller_state").alias("s_state"),
-                                    F.col("seller_zip_code_prefix").alias("z")).join(
-        centroids.select(F.col("zip_code_prefix").alias("z"), F.col("geolocation_lat").cast("double").alias("lat"),
-                         F.col("geolocation_lng").cast("double").alias("lng")), "z", "left").drop("z")
-    item_places = staged.order_items.select("order_id", "seller_id").join(sellers, "seller_id", "left").groupBy(
-        "order_id").agg(F.avg("lat").alias("s_lat"), F.avg("lng").alias("s_lng"), F.first("s_state").alias("s_state"),
-                        F.min("seller_id").alias("main_seller"))
-    examples = (orders.join(cust, "customer_id", "inner")
-                .join(order_item_features(staged), "order_id", "inner")
-                .join(item_places, "order_id", "left"))
-    ts = F.col("order_purchase_ts")
-    examples = examples.withColumn("route", F.concat_ws(">", "c_state", "s_state")).withColumn(
-        "purchase_week", F.floor(F.datediff(ts.cast("date"), F.lit("2000-01-03").cast("date")) / 7))
-    train_rows = examples.where(~held_out("order_id"))
-    # smoothed label means by seller, state and purchase week, learned from training rows only
-    examples = (examples.join(target_mean(train_rows, "main_seller", "label", "seller_mean_days"), "main_seller", "left")
-                .join(target_mean(train_rows, "c_state", "label", "state_mean_days"), "c_state", "left")
-                .join(target_mean(train_rows, "purchase_week", "label", "week_mean_days", 5.0), "purchase_week",
-                      "left")
-                .join(target_mean(train_rows, "route", "label", "route_mean_days"), "route", "left"))
-    examples = examples.select(
-        "order_id", "label", F.datediff(ts.cast("date"), F.lit("2000-01-01").cast("date")).alias("day_number"),
-        "seller_mean_days", "state_mean_days", "week_mean_days", "route_mean_days", F.month(ts).alias("month"), F.dayofweek(ts).alias("weekday"), F.hour(ts).alias("hour"),
-        F.dayofyear(ts).alias("day_of_year"), "c_lat", "c_lng", "s_lat", "s_lng",
+    cust = _located(staged.customers.select(
+        "customer_id", F.col("customer_state").alias("c_state"), F.col("customer_zip_code_prefix").alias("zip")),
+        staged, "c_state", "c_lat", "c_lng")
+    sellers = _located(staged.sellers.select(
+        "seller_id", F.col("seller_state").alias("s_state"), F.col("seller_zip_code_prefix").alias("zip")),
+        staged, "s_state", "lat", "lng")
+    places = staged.order_items.select("order_id", "seller_id").join(sellers, "seller_id", "left").groupBy(
+        "order_id").agg(F.avg("lat").alias("s_lat"), F.avg("lng").alias("s_lng"), F.min("s_state").alias("s_state"))
+    examples = orders.join(cust, "customer_id").join(places, "order_id").select(
+        "order_id", "label", "c_state", "s_state",
+        F.datediff(F.col("order_purchase_ts").cast("date"), F.lit("2000-01-01").cast("date")).alias("day_number"),
         great_circle_km(F.col("c_lat"), F.col("c_lng"), F.col("s_lat"), F.col("s_lng")).alias("distance_km"),
-        (F.col("c_state") == F.col("s_state")).cast("double").alias("same_state"),
-        "n_items", "n_sellers", "n_products", "price_sum", "freight_sum", "photos", "weight", "volume",
-        "description_length",
-        # a stable numeric code per state lets the trees split on regions
-        (F.pmod(F.xxhash64("c_state"), F.lit(1000))).alias("state_code"))
-    data = _filled(examples, DELIVERY_FEATURES)
-    model = Pipeline(stages=[_assemble(DELIVERY_FEATURES), GBTRegressor(
-        maxIter=40, maxDepth=5, stepSize=0.2, lossType="absolute", subsamplingRate=0.8, seed=seed)]).fit(
-        data.where(~held_out("order_id")))
+        (F.col("c_state") == F.col("s_state")).cast("double").alias("same_state"))
+    return _filled(examples, DELIVERY_FEATURES)
+
+
+def build_delivery_days_model(staged: Staged, seed: int = 13) -> DataFrame:
+    data = delivery_examples(staged)
+    states = ["c_state", "s_state"]
+    codes = [f"{c}_code" for c in states]
+    model = Pipeline(stages=[
+        StringIndexer(inputCols=states, outputCols=codes, handleInvalid="keep"),
+        _assemble([*DELIVERY_FEATURES, *codes]),
+        GBTRegressor(maxIter=40, maxDepth=4, stepSize=0.2, lossType="absolute", subsamplingRate=0.8, maxBins=64, seed=seed),
+    ]).fit(data.where(~held_out("order_id")))
     return model.transform(data.where(held_out("order_id"))).select(
         "order_id", F.col("prediction").alias("predicted_days"))
 
