@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+from typing import TypeVar
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Model = TypeVar("Model")
+
 
 def id_remainder(id_col: Column, folds: int) -> Column:
     """The CRC-32 of an id written as text, modulo ``folds``: a fixed pseudo-random fold per document."""
     return F.crc32(F.coalesce(id_col.cast("string"), F.lit("")).cast("binary")) % folds
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, usable: Column, per_label: int) -> pd.DataFrame:
-    """At most ``per_label`` texts of each 0/1 label, drawn by a hash of the id, as ``text`` and ``label``.
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, usable: Column, per_label: int) -> DataFrame:
+    """At most ``per_label`` texts of each 0/1 label, drawn by a hash of the id, as ``doc_id``, ``text`` and ``label``.
 
-    ``usable`` restricts the rows of ``labels``.  Only this bounded sample
-    reaches the driver.  Rows without a label are ignored and a NULL text is
-    empty.
+    ``usable`` restricts the rows of ``labels``.  Rows without a label are
+    ignored and a NULL text is empty.
     """
     picked = None
     for value in (0, 1):
@@ -26,5 +31,17 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, usable: Colum
             F.xxhash64("picked_id"), "picked_id").limit(per_label)
         picked = some if picked is None else picked.unionByName(some)
     found = docs.select("doc_id", "text").join(F.broadcast(picked), F.col("doc_id") == F.col("picked_id"))
-    rows = found.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "label").toPandas()
-    return rows.sort_values(["doc_id", "text"], kind="stable").reset_index(drop=True)[["text", "label"]]
+    return found.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "label")
+
+
+def fit_in_task(sample: DataFrame, train: Callable[[list[str], list[int]], Model]) -> Model:
+    """Fit a model to a bounded sample inside one task, so that only the model reaches the driver."""
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = list(batches)
+        if parts:
+            rows = pd.concat(parts).sort_values(["doc_id", "text"], kind="stable")
+            yield pd.DataFrame({"model": [pickle.dumps(train(rows["text"].tolist(), rows["label"].tolist()))]})
+
+    found = sample.repartition(1).mapInPandas(fit, "model binary").first()
+    return pickle.loads(found[0]) if found else train([], [])

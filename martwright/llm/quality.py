@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm.frames import free_name, table
-from martwright.llm.labelled import id_remainder, labelled_texts
+from martwright.llm.labelled import fit_in_task, id_remainder, labelled_texts
 from martwright.llm.words import mix64, slices, split_spaces
 
 PER_LABEL = 4000
@@ -151,8 +151,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text")
 def learn(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL) -> QualityModel:
     """A model from at most ``per_label`` good and as many bad documents outside the held-out fold."""
     usable = id_remainder(F.col("doc_id"), HELD_OUT_FOLDS) != HELD_OUT
-    sample = labelled_texts(docs, labels, "quality", usable, per_label)
-    return train(sample["text"].tolist(), sample["label"].tolist())
+    return fit_in_task(labelled_texts(docs, labels, "quality", usable, per_label), train)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

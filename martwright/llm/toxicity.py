@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm.frames import free_name, table
-from martwright.llm.labelled import id_remainder, labelled_texts
+from martwright.llm.labelled import fit_in_task, id_remainder, labelled_texts
 from martwright.llm.near_duplicates import shingle_hashes, signatures
 from martwright.llm.words import WordColumn, mix64, slices, split_words, word_hashes
 
@@ -247,8 +247,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 def learn(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL) -> ToxicityModel:
     """A model from at most ``per_label`` clean and as many toxic documents outside the held-out fold."""
     usable = id_remainder(F.col("doc_id"), HELD_OUT_FOLDS) != 0
-    sample = labelled_texts(docs, labels, "toxic", usable, per_label)
-    return train(sample["text"].tolist(), sample["label"].tolist())
+    return fit_in_task(labelled_texts(docs, labels, "toxic", usable, per_label), train)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
