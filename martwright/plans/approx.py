@@ -62,40 +62,17 @@ def approx_delivery_days_quantiles(spark: SparkSession, folder: str) -> DataFram
     return build_approx_delivery_days_quantiles(staged_from_folder(spark, folder))
 
 
-def misra_gries_counts(df: DataFrame, column: str, counters: int) -> DataFrame:
-    """``(value, estimate)`` for heavy values: merged Misra-Gries summaries with ``counters`` slots.
-
-    Each partition keeps its exact counts reduced by the (counters+1)-th largest
-    one, so at most ``counters`` values leave a partition; the sum over
-    partitions undercounts a value by at most N / (counters + 1).
-    """
-    def summarise(batches):
-        counts = None
-        for pdf in batches:
-            vc = pdf[column].value_counts(dropna=False)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        if len(counts) > counters:
-            cut = counts.nlargest(counters + 1).iloc[-1]
-            counts = counts[counts > cut] - cut
-        yield pd.DataFrame({column: counts.index.astype(object), "estimate": counts.values.astype("int64")})
-
-    schema = f"{column} string, estimate long"
-    return df.select(column).mapInPandas(summarise, schema).groupBy(column).agg(
-        F.sum("estimate").cast("long").alias("estimate"))
-
-
-def build_approx_top_products(raw_items: DataFrame, counters: int = 4000, report_share: float = 0.00375) -> DataFrame:
+def build_approx_top_products(raw_items: DataFrame, tracked: int = 20_000, report_share: float = 0.00375) -> DataFrame:
     """Products with at least ``report_share`` of all rows by their estimate.
 
-    With 4,000 counters the undercount is below 0.025% of N, so every product
-    with 0.5% of rows is reported and none under 0.25%.
+    The sketch tracks 20,000 products, which keeps estimates within 0.025% of
+    all rows.  Every product with 0.5% of rows is therefore reported and none
+    under 0.25%; no more than 400 products can hold that much each.
     """
     total = raw_items.count()
-    est = misra_gries_counts(raw_items, "product_id", counters)
-    return est.where(F.col("estimate") >= F.lit(report_share * total)).select(
-        "product_id", F.col("estimate").alias("items_estimate"))
+    top = raw_items.select(F.explode(F.expr(f"approx_top_k(product_id, 400, {tracked})")).alias("top"))
+    return top.where(F.col("top.count") >= F.lit(report_share * total)).select(
+        F.col("top.item").alias("product_id"), F.col("top.count").alias("items_estimate"))
 
 
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,8 +58,9 @@ def _date_keys(dims: Dimensions) -> DataFrame:
 ALL_SALES_KEYS = ("customer", "seller", "product", "date")
 
 
-def build_fact_sales(staged: Staged, dims: Dimensions, keys: tuple[str, ...] = ALL_SALES_KEYS) -> DataFrame:
-    """Sales fact rows; ``keys`` limits which surrogate keys are looked up.
+def build_fact_sales(staged: Staged, dims: Dimensions, keys: tuple[str, ...] = ALL_SALES_KEYS,
+                     with_category: bool = False) -> DataFrame:
+    """Sales fact rows; ``keys`` limits which surrogate keys are looked up, ``with_category`` adds ``category``.
 
     Natural keys of the dimensions are unique, so leaving a lookup out never
     changes the rows, the price totals or the payment shares; reports that need
@@ -71,7 +72,8 @@ def build_fact_sales(staged: Staged, dims: Dimensions, keys: tuple[str, ...] = A
         items = lookup_join(items, dims.sellers.df.select("seller_id", "seller_key"), "seller_id",
                             right_rows=dims.sellers.rows)
     if "product" in keys:
-        items = lookup_join(items, dims.products.df.select("product_id", "product_key"), "product_id",
+        category = [F.col("product_category_name_english").alias("category")] if with_category else []
+        items = lookup_join(items, dims.products.df.select("product_id", "product_key", *category), "product_id",
                             right_rows=dims.products.rows)
     orders = staged.orders.select("order_id", "customer_id", "order_purchase_ts")
     if "customer" in keys:
@@ -82,7 +84,7 @@ def build_fact_sales(staged: Staged, dims: Dimensions, keys: tuple[str, ...] = A
         orders = orders.join(dates, to_day(orders["order_purchase_ts"]) == dates["full_date"], "left")
     pairs = orders.join(items, "order_id", "inner").join(
         payment_totals(staged.order_payments), "order_id", "left")
-    wanted = [f"{k}_key" for k in ALL_SALES_KEYS if k in keys]
+    wanted = [f"{k}_key" for k in ALL_SALES_KEYS if k in keys] + ["category"] * with_category
     return allocate_payment(pairs).select(
         *wanted, "order_id", "order_item_id", "price", "freight_value", "payment_value", "order_purchase_ts",
         "payment_allocated")

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.session import reliable_checkpoint
+from martwright.session import stored
 from martwright.functions.columns import great_circle_km
 from martwright.operators.checks import (
     Check,
@@ -27,7 +27,7 @@ from martwright.operators.checks import (
 from martwright.operators.joins import bounded_broadcast
 from martwright.operators.keys import surrogate_keys_for
 from martwright.plans.dimensions import Dimensions
-from martwright.plans.facts import build_fact_sales, star_sql
+from martwright.plans.facts import FACT_SALES_BODY, build_fact_sales, star_sql
 from martwright.plans.staging import Staged, staged_from_folder, with_staging_sql
 from martwright.sources.raw import RAW_TABLES, parquet_folder
 
@@ -102,8 +102,9 @@ def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
 def mart_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     staged = staged_from_folder(spark, folder)
     dims = Dimensions(staged).build_all()
-    # the fact feeds five checks: materialise it once in the shared checkpoint folder
-    fact = reliable_checkpoint(build_fact_sales(staged, dims))
+    # the fact feeds nine checks: store the columns they read once
+    checked = dict.fromkeys(c.column_name for c in MART_CHECKS if c.table_name == "fact_sales")
+    fact = stored(build_fact_sales(staged, dims).select(*checked), "checked-fact")
     return run_checks(MART_CHECKS, mart_tables(staged, dims, fact))
 
 
@@ -334,7 +335,7 @@ def _report_sql(checks: list[Check]) -> str:
 
 
 MART_QUALITY_REPORT_SQL = star_sql(
-    "\n, fact_sales as (" + __import__("martwright.plans.facts", fromlist=["x"]).FACT_SALES_BODY.replace(
+    "\n, fact_sales as (" + FACT_SALES_BODY.replace(
         "\n, pay as", "with pay as", 1) + ")\n" + _report_sql(MART_CHECKS))
 
 STAGING_QUALITY_REPORT_SQL = with_staging_sql(_report_sql(STAGING_CHECKS))

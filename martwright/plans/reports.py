@@ -9,9 +9,6 @@ products at all.  Top-k and running figures use the skew-safe operators in
 
 from __future__ import annotations
 
-import collections
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +23,7 @@ from martwright.functions.columns import (
 from martwright.operators.joins import bounded_broadcast, lookup_join
 from martwright.operators.ranking import exact_median_by_group, top_k_per_group
 from martwright.plans.dimensions import Dimensions, zip_centroid_table
-from martwright.plans.facts import build_fact_sales, star_sql
+from martwright.plans.facts import FACT_REVIEWS_BODY, FACT_SALES_BODY, build_fact_sales, star_sql
 from martwright.plans.staging import Staged, staged_from_folder, with_staging_sql
 from martwright.sources.raw import parquet_folder
 
@@ -49,11 +46,8 @@ def _sales_totals() -> list:
 
 
 def build_monthly_sales_by_category(staged: Staged, dims: Dimensions) -> DataFrame:
-    fact = build_fact_sales(staged, dims, keys=("product",))
-    named = lookup_join(fact, dims.products.df.select("product_key", F.col("product_category_name_english")
-                                                      .alias("category")), "product_key",
-                        right_rows=dims.products.rows)
-    out = named.groupBy(month_start("order_purchase_ts").alias("month"), "category").agg(*_sales_totals())
+    fact = build_fact_sales(staged, dims, keys=("product",), with_category=True)
+    out = fact.groupBy(month_start("order_purchase_ts").alias("month"), "category").agg(*_sales_totals())
     return out.select("month", "category", "items", "orders", "revenue", "freight", "allocated")
 
 
@@ -142,16 +136,15 @@ def build_order_status_funnel(staged: Staged) -> DataFrame:
     flagged = orders.join(with_items, "order_id", "left").select(
         "order_id", "order_status", F.coalesce("has_item", F.lit(False)).alias("has_item"),
         _late(orders).alias("late"))
-    # rollup adds the grand total (distinct orders over all statuses) in the same job
-    rolled = flagged.rollup("order_status").agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct(F.when(F.col("has_item"), F.col("order_id"))).alias("with_items"),
-        F.count_distinct(F.when(F.col("late"), F.col("order_id"))).alias("delivered_late"),
-        F.grouping("order_status").alias("g"))
-    total = F.max(F.when(F.col("g") == 1, F.col("orders"))).over(Window.partitionBy())
-    return rolled.withColumn("total", total).where(F.col("g") == 0).select(
-        "order_status", "orders", (F.col("orders") / F.col("total")).alias("share"), "with_items",
-        "delivered_late")
+    # one row per status and order, so that each count below is a plain sum
+    orders = flagged.groupBy("order_status", "order_id").agg(
+        F.bool_or("has_item").alias("has_item"), F.bool_or("late").alias("late"))
+    counted = orders.groupBy("order_status").agg(
+        F.count("order_id").alias("orders"), F.count_if("has_item").alias("with_items"),
+        F.count_if("late").alias("delivered_late"))
+    total = staged.orders.select("order_id").distinct().count()
+    return counted.select("order_status", "orders", (F.col("orders") / F.lit(total)).alias("share"), "with_items",
+                          "delivered_late")
 
 
 def order_status_funnel(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,11 +215,8 @@ def top_sellers_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_top_products_by_category(staged: Staged, dims: Dimensions, k: int = 5) -> DataFrame:
-    fact = build_fact_sales(staged, dims, keys=("product",)).where(F.col("product_key").isNotNull())
-    named = lookup_join(fact, dims.products.df.select(
-        "product_key", F.col("product_category_name_english").alias("category")), "product_key",
-        right_rows=dims.products.rows)
-    per = named.groupBy("category", "product_key").agg(
+    fact = build_fact_sales(staged, dims, keys=("product",), with_category=True).where("product_key IS NOT NULL")
+    per = fact.groupBy("category", "product_key").agg(
         F.count(F.lit(1)).alias("items"), _money_sum("price").alias("revenue"))
     top = top_k_per_group(per, ["category"], [F.col("items").desc(), F.col("product_key").asc()], k,
                           salt_cols=["product_key"])
@@ -290,26 +280,15 @@ def multi_seller_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_category_basket_pairs(staged: Staged) -> DataFrame:
-    def pair_counts(batches):
-        """Count category pairs of each order's category set, pre-aggregated per partition."""
-        counts: collections.Counter = collections.Counter()
-        for pdf in batches:
-            for cats in pdf["cats"]:
-                cs = sorted(cats)
-                for i in range(len(cs)):
-                    for j in range(i + 1, len(cs)):
-                        counts[(cs[i], cs[j])] += 1
-        if counts:
-            yield pd.DataFrame({"category_a": [a for a, _ in counts], "category_b": [b for _, b in counts],
-                                "orders": list(counts.values())})
-
     # an order's distinct categories are bounded by the size of the category lookup
     baskets = staged.order_items.select("order_id", "product_id").join(
         product_categories(staged), "product_id", "inner").where(F.col("category").isNotNull()).select(
         "order_id", "category").distinct()
-    sets = baskets.groupBy("order_id").agg(F.collect_set("category").alias("cats")).where(F.size("cats") >= 2)
-    pairs = sets.mapInPandas(pair_counts, "category_a string, category_b string, orders long").groupBy(
-        "category_a", "category_b").agg(F.sum("orders").cast("long").alias("orders"))
+    sets = baskets.groupBy("order_id").agg(F.sort_array(F.collect_set("category")).alias("cats")).where("size(cats) > 1")
+    later = F.transform("cats", lambda a, i: F.transform(
+        F.slice("cats", i + 2, F.size("cats")), lambda b: F.struct(a.alias("category_a"), b.alias("category_b"))))
+    pairs = sets.select(F.explode(F.flatten(later)).alias("pair")).groupBy("pair.category_a", "pair.category_b").agg(
+        F.count(F.lit(1)).alias("orders"))
     per_cat = baskets.groupBy(F.col("category").alias("category_a")).agg(F.count(F.lit(1)).alias("a_orders"))
     return pairs.join(per_cat, "category_a", "left").select(
         "category_a", "category_b", "orders", (F.col("orders") / F.col("a_orders")).alias("share_of_a"))
@@ -332,14 +311,17 @@ def review_response_times(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_review_word_counts(raw_reviews: DataFrame, k: int = 20) -> DataFrame:
-    msgs = raw_reviews.distinct().where(F.col("review_comment_message").isNotNull()).select(
-        "review_score", words("review_comment_message").alias("ws"))
-    # per message: each distinct word with its number of occurrences in that message
-    per_msg = msgs.select("review_score", F.explode(F.transform(
-        F.array_distinct("ws"), lambda w: F.struct(w.alias("word"), F.size(F.filter("ws", lambda x: x == w)).alias("n"))
-    )).alias("wc"))
-    totals = per_msg.groupBy("review_score", F.col("wc.word").alias("word")).agg(
-        F.sum("wc.n").cast("long").alias("occurrences"), F.count(F.lit(1)).alias("reviews"))
+    def marked(sorted_words):
+        """Each word, and whether it is its first occurrence in the message."""
+        return F.transform(sorted_words, lambda w, i: F.struct(
+            w.alias("word"), ((i == 0) | (F.get(sorted_words, i - 1) != w)).alias("first")))
+
+    messages = raw_reviews.distinct().where(F.col("review_comment_message").isNotNull())
+    # as the one element of an array, the sorted words are computed once per message
+    occurrences = messages.select("review_score", F.explode(F.flatten(F.transform(
+        F.array(F.sort_array(words("review_comment_message"))), marked))).alias("w"))
+    totals = occurrences.groupBy("review_score", F.col("w.word").alias("word")).agg(
+        F.count(F.lit(1)).alias("occurrences"), F.count_if("w.first").alias("reviews"))
     top = top_k_per_group(totals, ["review_score"], [F.col("occurrences").desc(), F.col("word").asc()], k,
                           salt_cols=["word"])
     return top.select("review_score", "rank", "word", "occurrences", "reviews")
@@ -381,7 +363,7 @@ def seller_delivery_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- Reference SQL (DuckDB) ---
 
-_FACT_SALES_CTE = __import__("martwright.plans.facts", fromlist=["x"]).FACT_SALES_BODY.replace(
+_FACT_SALES_CTE = FACT_SALES_BODY.replace(
     "\n, pay as", "with pay as", 1)
 
 MONTHLY_SALES_BY_CATEGORY_SQL = star_sql(f"""
@@ -408,7 +390,7 @@ select seller_key, count(*) as items, count(distinct order_id) as orders,
 from fs group by 1
 """)
 
-_FACT_REVIEWS_CTE = __import__("martwright.plans.facts", fromlist=["x"]).FACT_REVIEWS_BODY
+_FACT_REVIEWS_CTE = FACT_REVIEWS_BODY
 
 SELLER_REVIEW_SCORES_SQL = star_sql(f"""
 , fr as ({_FACT_REVIEWS_CTE})

@@ -23,7 +23,7 @@ from martwright.operators.graph import connected_components
 from martwright.operators.keys import assign_ordered_keys, number_rows
 from martwright.operators.kmeans import fixed_point_kmeans, standardise
 from martwright.operators.ranking import exact_median_by_group, min_rank, previous_in_order, top_k_per_group
-from martwright.plans.approx import exact_sample_per_group, misra_gries_counts
+from martwright.plans.approx import build_approx_top_products, exact_sample_per_group
 
 
 @pytest.fixture(scope="module")
@@ -102,7 +102,7 @@ def test_top_k_per_group(spark, skewed):
 
 def test_min_rank(spark, skewed):
     df = skewed.where(F.col("v").isNotNull())
-    ranked, n = min_rank(df, "v", "id", "r", descending=True, partitions=6)
+    ranked, n = min_rank(df, "v", "r", descending=True, partitions=6)
     pdf = df.toPandas()
     pdf["r"] = pdf.v.rank(method="min", ascending=False).astype(int)
     assert n == len(pdf)
@@ -127,17 +127,14 @@ def test_previous_in_order_across_partitions(spark, skewed):
     assert {r.id: r.prev_id for r in out} == want
 
 
-def test_misra_gries_bounds(spark):
+def test_top_products_within_the_error_when_most_products_are_not_tracked(spark):
     rnd = random.Random(3)
-    values = ["hot"] * 3000 + [f"p{int(rnd.paretovariate(1.2)) % 500}" for _ in range(6000)]
+    values = ["hot"] * 3000 + [f"p{int(rnd.paretovariate(0.9)) % 30000}" for _ in range(60000)]
     df = spark.createDataFrame([(v,) for v in values], "product_id string").repartition(6)
-    counters = 50
-    est = {r.product_id: r.estimate for r in misra_gries_counts(df, "product_id", counters).collect()}
+    got = {r.product_id: r.items_estimate for r in build_approx_top_products(df, tracked=2000).collect()}
     exact = collections.Counter(values)
-    bound = len(values) / (counters + 1)
-    for value, count in exact.items():
-        e = est.get(value, 0)
-        assert e <= count and count - e <= bound
+    assert {v for v, n in exact.items() if n >= 0.005 * len(values)} <= set(got)
+    assert all(exact[v] >= 0.0025 * len(values) and abs(n - exact[v]) <= 0.0025 * len(values) for v, n in got.items())
 
 
 def test_exact_sample_per_group(spark, skewed):
