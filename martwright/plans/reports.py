@@ -214,6 +214,32 @@ def top_sellers_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return build_top_sellers_by_month(staged, Dimensions(staged))
 
 
+CUBE_COLUMNS = ("month", "category", "state")
+
+
+def build_sales_cube(staged: Staged) -> DataFrame:
+    """Sold items grouped by every combination of month, category and customer state, with distinct orders and buyers."""
+    orders = staged.orders.select("order_id", "customer_id", month_start("order_purchase_ts").alias("month")).join(
+        staged.customers.select("customer_id", "customer_unique_id", F.col("customer_state").alias("state")),
+        "customer_id", "left")
+    items = staged.order_items.select("order_id", "product_id", "price").join(
+        product_categories(staged), "product_id", "left")
+    # one row per order and category first: the cube repeats every row eight times
+    small = orders.join(items, "order_id").groupBy(*CUBE_COLUMNS, "order_id", "customer_unique_id").agg(
+        F.count(F.lit(1)).alias("items"), _money_sum("price").alias("price"))
+    cube = small.cube(*CUBE_COLUMNS).agg(
+        F.sum("items").alias("items"), F.count_distinct("order_id").alias("orders"),
+        F.count_distinct("customer_unique_id").alias("buyers"), _money_sum("price").alias("revenue"),
+        *[F.grouping(c).alias(f"no_{c}") for c in CUBE_COLUMNS])
+    grouped = F.concat_ws("+", *[F.when(F.col(f"no_{c}") == 0, F.lit(c)) for c in CUBE_COLUMNS])
+    return cube.select(F.when(grouped == "", "total").otherwise(grouped).alias("level"), *CUBE_COLUMNS,
+                       "items", "orders", "buyers", "revenue")
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return build_sales_cube(staged_from_folder(spark, folder))
+
+
 def build_top_products_by_category(staged: Staged, dims: Dimensions, k: int = 5) -> DataFrame:
     fact = build_fact_sales(staged, dims, keys=("product",), with_category=True).where("product_key IS NOT NULL")
     per = fact.groupBy("category", "product_key").agg(
@@ -561,3 +587,18 @@ select seller_id, count(*) as delivered_orders, avg(case when late_by <= 0 then
        sum(n_low) / sum(n_reviews) as low_review_share
 from j group by 1
 """, ("stg_orders", "stg_order_items", "stg_order_reviews"))
+
+SALES_CUBE_SQL = with_staging_sql("""
+, f as (select cast(date_trunc('month', o.order_purchase_ts) as date) as month, t.product_category_name_english as category,
+               c.customer_state as state, o.order_id, c.customer_unique_id, i.price
+        from stg_orders o join stg_order_items i on i.order_id = o.order_id
+        left join stg_customers c on c.customer_id = o.customer_id
+        left join stg_products p on p.product_id = i.product_id
+        left join stg_category_translation t on t.product_category_name = p.product_category_name)
+select case when grouping(month) + grouping(category) + grouping(state) = 3 then 'total' else concat_ws('+',
+         case when grouping(month) = 0 then 'month' end, case when grouping(category) = 0 then 'category' end,
+         case when grouping(state) = 0 then 'state' end) end as level,
+       month, category, state, count(*) as items, count(distinct order_id) as orders,
+       count(distinct customer_unique_id) as buyers, cast(sum(price) as decimal(28,2)) as revenue
+from f group by cube (month, category, state)
+""", ("stg_orders", "stg_order_items", "stg_customers", "stg_products", "stg_category_translation"))

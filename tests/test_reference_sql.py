@@ -2,7 +2,7 @@
 
 import pytest
 
-from martwright.plans import customers, dimensions, facts, intermediates, quality, reports, staging
+from martwright.plans import customers, dimensions, facts, intermediates, order_history, quality, reports, staging
 from oracle import assert_same, duck
 
 QUERIES = {
@@ -18,7 +18,9 @@ QUERIES = {
               "category_review_scores", "payment_type_mix", "order_status_funnel", "delivery_performance_by_state",
               "late_delivery_orders", "freight_ratio_by_category", "top_sellers_by_month", "top_products_by_category",
               "running_revenue_by_seller", "seller_customer_distance", "multi_seller_orders", "category_basket_pairs",
-              "review_response_times", "review_word_counts", "seller_delivery_scorecard"],
+              "review_response_times", "review_word_counts", "seller_delivery_scorecard",
+              "sales_cube"],
+    order_history: ["order_status_transitions"],
     intermediates: ["join_order_items", "join_review_items", "join_zip_centroid", "join_category_lookup",
                     "join_payment_totals", "join_dimension_keys", "join_date_key", "distinct_days", "union_dates",
                     "sort_dates", "order_price_total"],
