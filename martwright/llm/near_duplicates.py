@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.exact_dedup import may_be_among
 from martwright.llm.frames import free_name, join_groups, stored, table
-from martwright.llm.words import mix64, slices, split_words, word_hashes
+from martwright.llm.words import SMALL_SLICE, mix64, slices, split_words, word_hashes
 from martwright.operators.graph import connected_components
 
 SHINGLE = 5
@@ -92,7 +92,7 @@ def _matrix(values: pa.Array, kind: type, width: int) -> np.ndarray:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", SMALL_SLICE):
         shingles, begins, keys = shingle_hashes(batch.column("text"))
         filled = np.diff(begins) > 0
         signs = np.zeros((len(filled), COORDINATES), np.uint32)
@@ -145,7 +145,7 @@ def _split(rows: DataFrame, roots: int = 0) -> DataFrame:
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str, text: str | None = None) -> Iterator[pa.Table]:
     """Regroup batches sorted by ``key`` so that no group is cut; each table holds many groups, or one large one."""
     held: list[pa.RecordBatch] = []
-    for batch in batches if text is None else slices(batches, text):
+    for batch in batches if text is None else slices(batches, text, SMALL_SLICE):
         if batch.num_rows == 0:
             continue
         keys = batch.column(key)

@@ -44,7 +44,7 @@ class WordIds:
     and without a closing punctuation mark, which is a token of its own.
     """
 
-    REMEMBERED = 600_000
+    REMEMBERED = 400_000
     LONGEST = 64
 
     def __init__(self, tokenizer_json: str):

@@ -42,7 +42,7 @@ class CountingTransducer:
     only the merges are replaced.
     """
 
-    REMEMBERED = 600_000
+    REMEMBERED = 400_000
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer

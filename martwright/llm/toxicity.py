@@ -26,17 +26,17 @@ from pyspark.sql import functions as F
 from martwright.llm.frames import free_name, table
 from martwright.llm.labelled import fit_in_task, id_remainder, labelled_texts
 from martwright.llm.near_duplicates import shingle_hashes, signatures
-from martwright.llm.words import WordColumn, mix64, slices, split_words, word_hashes
+from martwright.llm.words import SMALL_SLICE, WordColumn, mix64, slices, split_words, word_hashes
 
-PER_LABEL = 2000
+PER_LABEL = 1000
 HELD_OUT_FOLDS = 5
 WEIGHTS = 1 << 20
 BEGINNINGS = (3, 4, 5, 6)
 WINDOW = 32
 # windows around toxic words, and as many from everywhere, that the field is fitted to
-WINDOWS = 10_000
+WINDOWS = 5_000
 # clean words mistaken for toxic that each refit learns from
-MISTAKES = 5000
+MISTAKES = 2000
 
 
 @dataclass
@@ -98,7 +98,7 @@ def word_probabilities(unary: np.ndarray, offsets: np.ndarray, moves: np.ndarray
 def _without_near_copies(texts: pa.Array) -> np.ndarray:
     """Which texts to learn from: the first of texts that share three sampled shingles, so copies count once."""
     bands = []
-    for part in slices([pa.RecordBatch.from_arrays([texts], names=["text"])], "text"):
+    for part in slices([pa.RecordBatch.from_arrays([texts], names=["text"])], "text", SMALL_SLICE):
         shingles, begins, _ = shingle_hashes(part.column("text"))
         found, filled = np.zeros((part.num_rows, 24), np.uint64), np.diff(begins) > 0
         if filled.any():
@@ -127,14 +127,15 @@ def toxic_features(column: WordColumn, features: np.ndarray, toxic: np.ndarray)
         bad = toxic[seen // WEIGHTS]
         k1 = np.bincount(seen[bad] % WEIGHTS, minlength=WEIGHTS)
         k0 = np.bincount(seen[~bad] % WEIGHTS, minlength=WEIGHTS)
+        seen_once = np.count_nonzero(k1 + k0)
+        at = np.flatnonzero(k1)
+        k1, k0, base = k1[at], k0[at], n1 / (n1 + n0)
         k = k1 + k0
-        base = n1 / (n1 + n0)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            ratio = 2 * (np.where(k1 > 0, k1 * np.log(k1 / (k * base)), 0)
-                         + np.where(k0 > 0, k0 * np.log(k0 / (k * (1 - base))), 0))
-        chance = 2 * np.log(max(1, (k > 0).sum()) * features.shape[1] / 0.05)
+        clean = k0 * np.log(np.maximum(k0, 1) / (k * (1 - base)))
+        ratio = 2 * (k1 * np.log(k1 / (k * base)) + np.where(k0 > 0, clean, 0))
+        chance = 2 * np.log(max(1, seen_once) * features.shape[1] / 0.05)
         # nearly all documents with the feature have to be toxic, whatever the share of toxic ones in the sample
-        found |= (ratio > chance) & (k1 / n1 > 20 * k0 / n0)
+        found[at[(ratio > chance) & (k1 / n1 > 20 * k0 / n0)]] = True
     return found
 
 
@@ -222,7 +223,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
                           ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))])
         for whole in batches:
             parts = []
-            for batch in slices([pa.RecordBatch.from_arrays([whole], names=["text"])], "text"):
+            for batch in slices([pa.RecordBatch.from_arrays([whole], names=["text"])], "text", SMALL_SLICE):
                 column = split_words(batch.column("text"))
                 unary = _unary(model, word_features(column.distinct))
                 p = word_probabilities(unary[column.codes], column.offsets, model.moves)

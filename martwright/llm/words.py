@@ -14,8 +14,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# characters handled together; a longer text forms a slice of its own
+# bytes of text handled together; a longer text forms a slice of its own
 SLICE_CHARS = 4_000_000
+# the same for work that needs several numbers per word at a time
+SMALL_SLICE = 1_500_000
 
 
 @dataclass
@@ -63,13 +65,13 @@ def split_words(texts: pa.Array) -> WordColumn:
     return _encode(pc.split_pattern(texts, " "), len(texts))
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds at most ``SLICE_CHARS`` bytes of text, or one longer text."""
+def slices(batches: Iterator[pa.RecordBatch], text: str, most: int = SLICE_CHARS) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds at most ``most`` bytes of text, or one longer text."""
     for batch in batches:
         sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(text)), 0), dtype=np.int64)
         start, total = 0, 0
         for i, size in enumerate(sizes):
-            if i > start and total + size > SLICE_CHARS:
+            if i > start and total + size > most:
                 yield batch.slice(start, i - start)
                 start, total = i, 0
             total += size
