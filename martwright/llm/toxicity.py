@@ -2,8 +2,10 @@
 
 Labels exist per document, the field works per word.  Toxic words are therefore
 found first: a word, or a beginning shared by inflected words, is toxic when it
-occurs in toxic documents significantly more often than chance allows.  Its
-occurrences in toxic documents are the labelled tokens.  The field has two
+occurs in toxic documents significantly more often than chance allows, counted
+over all labelled documents.  Its occurrences in toxic documents are the
+labelled tokens, and a sample of documents that holds each toxic word at least
+once is enough to fit the field's weights.  The field has two
 states (clean, toxic), weights for a word's beginnings and for the word itself,
 and transition weights, so context decides unclear words.
 
@@ -16,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,20 +26,27 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm.frames import free_name, table
+from martwright.llm.exact_dedup import may_be_among
+from martwright.llm.frames import free_name, stored, table
 from martwright.llm.labelled import fit_in_task, id_remainder, labelled_texts
-from martwright.llm.near_duplicates import shingle_hashes, signatures
+from martwright.llm.near_duplicates import shingle_hashes, signatures, whole_groups
 from martwright.llm.words import SMALL_SLICE, WordColumn, mix64, slices, split_words, word_hashes
 
-PER_LABEL = 1000
+# documents of each label that the field's weights are fitted to
+PER_LABEL = 6000
 HELD_OUT_FOLDS = 5
 WEIGHTS = 1 << 20
 BEGINNINGS = (3, 4, 5, 6)
+KINDS = 1 + len(BEGINNINGS)
+# groups of three sampled shingles; texts that share a group are near copies
+BANDS = 8
 WINDOW = 32
 # windows around toxic words, and as many from everywhere, that the field is fitted to
 WINDOWS = 5_000
 # clean words mistaken for toxic that each refit learns from
 MISTAKES = 2000
+# columns with a word's feature numbers
+FEATURES = [f"f{kind}" for kind in range(KINDS)]
 
 
 @dataclass
@@ -95,23 +105,40 @@ def word_probabilities(unary: np.ndarray, offsets: np.ndarray, moves: np.ndarray
     return joint / (1 + joint)
 
 
-def _without_near_copies(texts: pa.Array) -> np.ndarray:
-    """Which texts to learn from: the first of texts that share three sampled shingles, so copies count once."""
-    bands = []
+def _bands(texts: pa.Array) -> np.ndarray:
+    """``BANDS`` hashes per text, each of three sampled shingles."""
+    bands = [np.zeros((0, BANDS), np.uint64)]
     for part in slices([pa.RecordBatch.from_arrays([texts], names=["text"])], "text", SMALL_SLICE):
         shingles, begins, _ = shingle_hashes(part.column("text"))
-        found, filled = np.zeros((part.num_rows, 24), np.uint64), np.diff(begins) > 0
+        found, filled = np.zeros((part.num_rows, 3 * BANDS), np.uint64), np.diff(begins) > 0
         if filled.any():
-            found[filled] = signatures(shingles, np.append(begins[:-1][filled], len(shingles)), 24)
+            found[filled] = signatures(shingles, np.append(begins[:-1][filled], len(shingles)), 3 * BANDS)
         bands.append(mix64(mix64(mix64(found[:, ::3]) + found[:, 1::3]) + found[:, 2::3]))
+    return np.concatenate(bands)
+
+
+def _without_near_copies(texts: pa.Array) -> np.ndarray:
+    """Which texts to learn from: the first of texts that share three sampled shingles, so copies count once."""
     keep = np.ones(len(texts), bool)
-    for band in np.concatenate(bands).T:
+    for band in _bands(texts).T:
         first = np.zeros(len(texts), bool)
         first[np.unique(band, return_index=True)[1]] = True
         keep &= first
     return keep
 
 
+def significant(k1: np.ndarray, k0: np.ndarray, n1: int, n0: int, tests: int) -> np.ndarray:
+    """Whether features in ``k1`` of ``n1`` toxic and ``k0`` of ``n0`` clean documents are toxic, by likelihood ratio.
+
+    ``k1`` is at least 1, and ``tests`` is the number of features looked at.
+    """
+    k, base = k1 + k0, n1 / (n1 + n0)
+    clean = k0 * np.log(np.maximum(k0, 1) / (k * (1 - base)))
+    ratio = 2 * (k1 * np.log(k1 / (k * base)) + np.where(k0 > 0, clean, 0))
+    # nearly all documents with the feature have to be toxic, whatever the share of toxic ones
+    return (ratio > 2 * np.log(max(1, tests) / 0.05)) & (k1 / n1 > 20 * k0 / n0)
+
+
 def toxic_features(column: WordColumn, features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Features in significantly more toxic documents than chance allows, by a likelihood-ratio test over all features."""
     found = np.zeros(WEIGHTS, bool)
@@ -127,46 +154,181 @@ def toxic_features(column: WordColumn, features: np.ndarray, toxic: np.ndarray)
         bad = toxic[seen // WEIGHTS]
         k1 = np.bincount(seen[bad] % WEIGHTS, minlength=WEIGHTS)
         k0 = np.bincount(seen[~bad] % WEIGHTS, minlength=WEIGHTS)
-        seen_once = np.count_nonzero(k1 + k0)
         at = np.flatnonzero(k1)
-        k1, k0, base = k1[at], k0[at], n1 / (n1 + n0)
-        k = k1 + k0
-        clean = k0 * np.log(np.maximum(k0, 1) / (k * (1 - base)))
-        ratio = 2 * (k1 * np.log(k1 / (k * base)) + np.where(k0 > 0, clean, 0))
-        chance = 2 * np.log(max(1, seen_once) * features.shape[1] / 0.05)
-        # nearly all documents with the feature have to be toxic, whatever the share of toxic ones in the sample
-        found[at[(ratio > chance) & (k1 / n1 > 20 * k0 / n0)]] = True
+        found[at[significant(k1[at], k0[at], n1, n0, np.count_nonzero(k1 + k0) * features.shape[1])]] = True
+    return found
+
+
+def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bands = mix64(_bands(batch.column("text")) + np.arange(BANDS, dtype=np.uint64))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(batch.column("doc").to_numpy(), BANDS)), pa.array(bands.ravel().view(np.int64))],
+            names=["doc", "band"])
+
+
+def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word of each document with a hash of the word and its two neighbours."""
+    for part in slices(batches, "text", SMALL_SLICE):
+        column = split_words(part.column("text"))
+        words = word_hashes(column.distinct)[column.codes]
+        before, after = np.roll(words, 1), np.roll(words, -1)
+        filled = column.counts > 0
+        before[column.offsets[:-1][filled]] = 0
+        after[column.offsets[1:][filled] - 1] = 0
+        context = mix64(mix64(mix64(before) + words) + after)
+        features = word_features(column.distinct)[column.codes]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(context.view(np.int64)), pa.array(part.column("doc").to_numpy()[column.owners]),
+             *[pa.array(f) for f in features.T]], names=["context", "doc", *FEATURES])
+
+
+def _add_documents(counts: np.ndarray, docs: np.ndarray, features: np.ndarray) -> None:
+    """Add to ``counts`` in how many documents each feature occurs, given (document, word features) rows."""
+    for kind in range(KINDS):
+        seen = np.unique(docs * WEIGHTS + features[:, kind])
+        counts[kind] += np.bincount(seen % WEIGHTS, minlength=WEIGHTS)
+
+
+def _count_rows(counts: np.ndarray) -> pa.RecordBatch:
+    at = np.flatnonzero(counts)
+    return pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts.ravel()[at])], names=["feature", "n"])
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents per feature, from rows of one word each that are sorted by document."""
+    counts = np.zeros((KINDS, WEIGHTS), np.int64)
+    for rows in whole_groups(batches, "doc"):
+        docs = np.unique(rows.column("doc").to_numpy(), return_inverse=True)[1]
+        _add_documents(counts, docs, np.stack([rows.column(f).to_numpy() for f in FEATURES], axis=1))
+    yield _count_rows(counts)
+
+
+def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents per feature, from whole texts."""
+    counts = np.zeros((KINDS, WEIGHTS), np.int64)
+    for part in slices(batches, "text", SMALL_SLICE):
+        column = split_words(part.column("text"))
+        pairs = np.unique(column.owners * max(1, len(column.distinct)) + column.codes)
+        docs, words = np.divmod(pairs, max(1, len(column.distinct)))
+        _add_documents(counts, docs, word_features(column.distinct)[words])
+    yield _count_rows(counts)
+
+
+def telling_features(toxic: DataFrame, clean: DataFrame) -> np.ndarray:
+    """Features that mark toxic words, from all toxic and clean documents (``doc``, a distinct number, and ``text``).
+
+    Among toxic documents near copies count once, and so does a passage that
+    several of them share.  Clean documents all count, as each of them would be
+    taken for toxic if the word were.
+    """
+    # a document is no copy if it comes first in all its bands
+    firsts = toxic.mapInArrow(_band_rows, "doc long, band long").groupBy("band").agg(F.min("doc").alias("doc"))
+    originals = stored(firsts.groupBy("doc").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == BANDS).select("doc"),
+                       "toxic-originals")
+    kinds = ", ".join(f"{f} int" for f in FEATURES)
+    words = toxic.join(originals, "doc", "left_semi").mapInArrow(_word_rows, f"context long, doc long, {kinds}")
+    words = words.groupBy("context", *FEATURES).agg(F.min("doc").alias("doc")).select("doc", *FEATURES)
+    in_toxic = words.repartition("doc").sortWithinPartitions("doc").mapInArrow(_count_words, "feature long, n long")
+    in_clean = clean.select("text").mapInArrow(_count_texts, "feature long, n long")
+    counts = stored(in_toxic.select("feature", F.col("n").alias("k1"), F.lit(0).cast("long").alias("k0")).unionByName(
+        in_clean.select("feature", F.lit(0).cast("long").alias("k1"), F.col("n").alias("k0"))).groupBy("feature").agg(
+        F.sum("k1").alias("k1"), F.sum("k0").alias("k0")), "word-counts")
+    n1, n0, tests = max(1, originals.count()), max(1, clean.count()), counts.count()
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            k1, k0 = batch.column("k1").to_numpy(), batch.column("k0").to_numpy()
+            yield batch.select(["feature"]).filter(pa.array(significant(k1, k0, n1, n0, tests)))
+
+    found = np.zeros(WEIGHTS, bool)
+    for row in counts.where("k1 > 0").mapInArrow(choose, "feature long").collect():
+        found[row.feature % WEIGHTS] = True
     return found
 
 
-def train(texts: list[str], labels: list[int], rounds: int = 40, refits: int = 3) -> ToxicityModel:
-    """Fit the field to labelled documents.  Without any toxic document every word is clean."""
+def with_each_feature(toxic: DataFrame, telling: np.ndarray) -> DataFrame:
+    """Some of the toxic documents, so that each telling feature that occurs in any is in one of them."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text", SMALL_SLICE):
+            column = split_words(part.column("text"))
+            features = word_features(column.distinct)
+            at = np.flatnonzero(telling[features].any(axis=1)[column.codes])
+            features, docs = features[column.codes[at]], part.column("doc").to_numpy()[column.owners[at]]
+            hit = telling[features]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(features[hit]), pa.array(np.repeat(docs, hit.sum(axis=1)))], names=["feature", "doc"])
+
+    picked = toxic.mapInArrow(find, "feature int, doc long").groupBy("feature").agg(F.min("doc").alias("doc"))
+    return toxic.join(picked.select("doc").distinct(), "doc", "left_semi")
+
+
+def _code_words(texts: pa.Array, telling: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Numbered telling features of each kind of word, the kind of each word, and where each text's words begin.
+
+    Only telling features get a weight; all others share number 0, which stays
+    without one.  Words without any are of kind 0.
+    """
+    numbers = np.where(telling, np.cumsum(telling), 0).astype(np.int32)
+    kinds, codes, counts, known = [np.zeros((1, KINDS), np.int32)], [np.zeros(0, np.int32)], [[0]], 1
+    for part in slices([pa.RecordBatch.from_arrays([texts], names=["text"])], "text", SMALL_SLICE):
+        column = split_words(part.column("text"))
+        features = numbers[word_features(column.distinct)]
+        marked = features.any(axis=1)
+        codes.append(np.where(marked, known - 1 + np.cumsum(marked), 0).astype(np.int32)[column.codes])
+        kinds.append(features[marked])
+        counts.append(column.counts)
+        known += len(kinds[-1])
+    features, same = np.unique(np.concatenate(kinds), axis=0, return_inverse=True)
+    return features, same.ravel().astype(np.int32)[np.concatenate(codes)], np.cumsum(np.concatenate(counts))
+
+
+def _mistaken(model: ToxicityModel, features: np.ndarray, codes: np.ndarray, offsets: np.ndarray,
+              tags: np.ndarray) -> np.ndarray:
+    """Places of clean words that the field takes for toxic, looked for in some thousand texts at a time."""
+    unary, found = _unary(model, features), []
+    for at in range(0, len(offsets) - 1, 4000):
+        ends = offsets[at : at + 4001]
+        p = word_probabilities(unary[codes[ends[0] : ends[-1]]], ends - ends[0], model.moves)
+        found.append(ends[0] + np.flatnonzero((p > 0.05) & ~tags[ends[0] : ends[-1]]))
+    return np.concatenate(found)
+
+
+def train(texts: list[str], labels: list[int], rounds: int = 40, refits: int = 3,
+          telling: np.ndarray | None = None) -> ToxicityModel:
+    """Fit the field to labelled documents.  Without any toxic document every word is clean.
+
+    ``telling`` marks the features of toxic words; without it they are found in the given documents.
+    """
     texts, toxic = pa.array(texts, pa.large_string()), np.array(labels, dtype=bool)
     if not toxic.any():
         return ToxicityModel(np.zeros(WEIGHTS, np.float32), -12.0, np.zeros((2, 2)))
-    keep = _without_near_copies(texts)
-    texts, toxic = texts.filter(pa.array(keep)), toxic[keep]
-    column = split_words(texts)
-    features = word_features(column.distinct)
-    if not len(column.codes):
+    if telling is None:
+        keep = _without_near_copies(texts)
+        texts, toxic = texts.filter(pa.array(keep)), toxic[keep]
+        column = split_words(texts)
+        telling = toxic_features(column, word_features(column.distinct), toxic)
+    features, codes, offsets = _code_words(texts, telling)
+    if not len(codes):
         return ToxicityModel(np.zeros(WEIGHTS, np.float32), -12.0, np.zeros((2, 2)))
-    telling = toxic_features(column, features, toxic)
-    tags = telling[features].any(axis=1)[column.codes] & toxic[column.owners]
-    # only telling features get a weight; all others share number 0, which stays without one
-    numbers = np.where(telling, np.cumsum(telling), 0).astype(np.int32)
-    features = numbers[features]
+    tags = (codes > 0) & np.repeat(toxic, np.diff(offsets))
 
     # windows around toxic words and from everywhere; then also around clean words the field takes for toxic
     draw = np.random.default_rng(7)
     width = min(WINDOW, len(tags))
-    middles = np.concatenate([draw.permutation(np.flatnonzero(tags))[:WINDOWS], draw.integers(0, len(tags), WINDOWS)])
+    tagged = np.flatnonzero(tags)
+    # one window for each toxic word, however rare
+    each = tagged[np.unique(codes[tagged], return_index=True)[1]]
+    middles = np.concatenate([each, draw.permutation(tagged)[:WINDOWS], draw.integers(0, len(tags), WINDOWS)])
     for _ in range(refits + 1):
         at = np.clip(middles - width // 2, 0, len(tags) - width) + np.arange(width)[:, None]
-        model = _fit(tags[at].astype(np.float64), features[column.codes[at]], int(telling.sum()) + 1, rounds)
-        p = word_probabilities(_unary(model, features)[column.codes], column.offsets, model.moves)
-        wrong = np.flatnonzero((p > 0.05) & ~tags)
+        model = _fit(tags[at].astype(np.float64), features[codes[at]], int(telling.sum()) + 1, rounds)
+        wrong = _mistaken(model, features, codes, offsets, tags)
         middles = np.concatenate([middles, draw.permutation(wrong)[:MISTAKES]])
-    return ToxicityModel(np.where(telling, model.weights[numbers], 0).astype(np.float32), model.bias, model.moves)
+    weights = np.zeros(WEIGHTS, np.float32)
+    weights[telling] = model.weights[1:]
+    return ToxicityModel(weights, model.bias, model.moves)
 
 
 def _unary(model: ToxicityModel, features: np.ndarray) -> np.ndarray:
@@ -246,9 +408,21 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
 
 def learn(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL) -> ToxicityModel:
-    """A model from at most ``per_label`` clean and as many toxic documents outside the held-out fold."""
-    usable = id_remainder(F.col("doc_id"), HELD_OUT_FOLDS) != 0
-    return fit_in_task(labelled_texts(docs, labels, "toxic", usable, per_label), train)
+    """A model from the labelled documents outside the held-out fold.
+
+    Toxic words are found in all of them.  The field is fitted to at most
+    ``per_label`` clean and as many toxic ones, and to one with each toxic word.
+    """
+    usable = (id_remainder(F.col("doc_id"), HELD_OUT_FOLDS) != 0) & F.col("toxic").isin(0, 1)
+    known = labels.where(usable).select("doc_id", F.col("toxic").cast("int").alias("label"))
+    some = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where(
+        may_be_among(known.select(F.xxhash64("doc_id")), F.xxhash64("doc_id")))
+    rows = stored(some.join(known, "doc_id").withColumn("doc", F.xxhash64("doc_id", "text")), "labelled")
+    toxic, clean = rows.where("label = 1"), rows.where("label = 0")
+    telling = telling_features(toxic, clean)
+    sample = labelled_texts(rows, labels, "toxic", usable, per_label).unionByName(
+        with_each_feature(toxic, telling).select("doc_id", "text", "label"))
+    return fit_in_task(sample, partial(train, telling=telling))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

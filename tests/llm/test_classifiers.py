@@ -62,6 +62,22 @@ def test_spans_mark_unseen_forms_of_toxic_words(documents, insults):
     assert row.toxicity > 0.5 and [text[s.start : s.end] for s in row.toxic_spans] == ["GRUMBENHEIT"]
 
 
+def test_an_insult_in_few_of_many_toxic_documents_is_learned(spark, documents):
+    """Made-up documents: one insult is in most toxic ones, another in 1% of them, and the sample has 20 of each label."""
+    draw = np.random.default_rng(4)
+    rows, labels = [], []
+    for i in range(6000):
+        words = [f"w{k}" for k in draw.integers(0, 300, 20)]
+        if i % 4 == 0:
+            words.insert(int(draw.integers(0, 20)), "zwackel" if i % 400 == 0 else "grumbel")
+        rows.append((i, " ".join(words)))
+        labels.append((i, int(i % 4 == 0)))
+    model = toxicity.learn(documents(rows), spark.createDataFrame(labels, "doc_id long, toxic int"), per_label=20)
+    texts = [(1, "w1 w2 zwackel w3"), (2, "w1 w2 grumbel w3"), (3, "w1 w2 w4 w3")]
+    got = {r.doc_id: r.toxicity for r in toxicity.score_toxicity(documents(texts), model).collect()}
+    assert got[1] > 0.5 and got[2] > 0.5 and got[3] < 0.1
+
+
 def test_odd_rows_and_missing_labels(spark, odd_documents, no_documents, insults):
     got = toxicity.score_toxicity(odd_documents, insults)
     assert got.columns == [*odd_documents.columns, "toxicity_", "toxic_spans"]
