@@ -215,11 +215,13 @@ def candidate_links(sets: DataFrame, recall: float = RECALL) -> DataFrame:
     links = None
     for depth in range(1, DEPTH + 1):
         frontier = stored(frontier, "paths")
-        # buckets with the same members, met in different runs, are looked at once
+        # buckets with the same members, met in different runs, are looked at once; those that are split again stay
+        # apart, as each run's next coordinates are another chance for similar sets to meet
+        apart = F.when((F.col("n") > BUCKET) & F.lit(depth < DEPTH), F.col("node"))
         sizes = stored(frontier.groupBy("node").agg(
             F.count(F.lit(1)).alias("n"), F.min("words").alias("first"),
             F.sum(F.xxhash64("words").cast("decimal(38,0)")).alias("members")).where("n > 1").groupBy(
-            "n", "first", "members").agg(F.min("node").alias("node")).select("node", "n", "first"), "buckets")
+            "n", "first", "members", apart).agg(F.min("node").alias("node")).select("node", "n", "first"), "buckets")
         small = join_groups(frontier, sizes.where(F.col("n") <= BUCKET), "node", "n").join(signs, "words")
         found = small.repartition("node").sortWithinPartitions("node").select(
             "node", "words", "signature").mapInArrow(_nominate, "src binary, dst binary")

@@ -64,6 +64,19 @@ def test_a_group_larger_than_a_block_is_compared_in_tiles(documents, variants, m
     check(near.similar_documents(documents(list(texts.items()))).collect(), texts)
 
 
+def test_edited_copies_of_large_uniform_families_are_found(documents, monkeypatch):
+    """Each family has more almost identical texts than a bucket holds, and one copy just above the threshold."""
+    monkeypatch.setattr(near, "BUCKET", 20)
+    texts = {}
+    for family in range(16):
+        words = [f"f{family}w{i}" for i in range(400)]
+        for i in range(25):
+            texts[family * 100 + i] = " ".join([*words[:-1], f"serial{i}"])
+        texts[family * 100 + 99] = " ".join("edited" if i % 50 == 20 else w for i, w in enumerate(words))
+    got = {r.doc_id: r.class_id for r in near.similar_documents(documents(list(texts.items()))).collect()}
+    assert got == {i: i // 100 * 100 for i in texts}
+
+
 def test_odd_rows_have_defined_classes(odd_documents, no_documents):
     got = {r.doc_id: r for r in near.similar_documents(odd_documents).collect()}
     assert [got[i].class_id for i in (1, 2, 3, 4, 5, 6, None, 8)] == [1, 2, 3, 4, 5, 5, None, 8]
