@@ -7,9 +7,12 @@ scan: menus and link lists are mostly tags, articles mostly words.
 The weights are learned from pages that label their own article with an
 ``article`` or ``main`` element: a token's weight is the logarithm of how much
 more frequent it is inside than outside.  On such pages the words outside that
-element count against a stretch.  Elements that are no reading text by their
-kind, role or class (scripts, forms, menus, adverts, comments and the like) are
-left out wherever they stand.
+element count against a stretch.
+
+Elements that are no reading text by their kind, role or class (scripts, forms,
+menus, adverts, comments and the like) are left out wherever they stand, unless
+one holds more words than all that would remain: then it is a wrapper around
+the page.
 """
 
 from __future__ import annotations
@@ -38,7 +41,7 @@ _TOKEN = re.compile(
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 MAIN = {"article", "main"}
-# elements that never hold reading text
+# elements that hold no reading text
 LEFT_OUT = {"head", "nav", "footer", "aside", "form", "button", "menu", "dialog"}
 # words in an element's class, id or role that mark it as something other than reading text
 LEFT_OUT_NAMES = {
@@ -93,21 +96,45 @@ def page_tokens(page: str) -> list[Token]:
         parts.append((page[at:], "", False, ""))
 
     ends = Counter(tag for _, tag, ending, _ in parts if ending)
-    labelled = any(tag in MAIN and not ending for _, tag, ending, _ in parts)
+    wrappers: set[int] = set()
+    while True:
+        out, left_out = _placed(parts, ends.copy(), wrappers)
+        words = Counter()
+        for token in out:
+            if not token.tag and not token.left_out:
+                words[token.place] += len(token.text.split())
+        if words[1]:
+            return out
+        largest = max(left_out, key=left_out.get, default=None)
+        if largest is None or left_out[largest] <= words.total():
+            return [token._replace(place=0) for token in out]
+        wrappers.add(largest)
+
+
+def _placed(parts: list[tuple[str, str, bool, str]], ends: Counter, wrappers: set[int]) -> tuple[list[Token], Counter]:
+    """Tokens placed by every ``article`` or ``main`` element, and the words in each left-out part that may be a wrapper.
+
+    ``ends`` counts the end tags.  Parts that begin at one of ``wrappers`` are not left out.
+    """
     out, main, skipped, depth = [], 0, "", 0
-    for text, tag, ending, attributes in parts:
+    begin, left_out = None, Counter()
+    for at, (text, tag, ending, attributes) in enumerate(parts):
         if tag in MAIN and not skipped:
             main = max(0, main + (-1 if ending else 1))
         if skipped:
             depth += (tag == skipped) * (-1 if ending else 1)
-        elif tag and not ending and tag not in VOID and ends[tag] and _left_out(tag, attributes, main > 0):
+        elif (tag and not ending and tag not in VOID and ends[tag] and at not in wrappers
+              and _left_out(tag, attributes, main > 0)):
             # an element that is never closed is not trusted to end where its text does
             skipped, depth = tag, 1
-        out.append(Token(text, tag, (1 if main else -1) if labelled else 0, bool(skipped)))
+            begin = at if tag == "form" or tag not in LEFT_OUT and tag != "header" else None
+        if skipped and text and begin is not None:
+            left_out[begin] += len(text.split())
+        out.append(Token(text, tag, 1 if main else -1, bool(skipped)))
         ends[tag] -= ending
         if skipped and not depth:
             skipped = ""
-    return out
+    return out, left_out
 
 
 class Weights(NamedTuple):

@@ -24,6 +24,15 @@ def test_main_text_without_the_rest_of_the_page(marks):
     assert page_text.main_text(PAGE % marks, page_text.learn_weights([PAGE % ("<article>", "</article>")] * 3)) == TEXT
 
 
+@pytest.mark.parametrize("wrapper", ['div class="layout has-sidebar"', 'div class="ad-free"', 'div id="search-page"', "form"])
+@pytest.mark.parametrize("label", ["article", "div"])
+def test_a_wrapper_around_the_text_is_not_left_out(wrapper, label):
+    story = "<p>" + "A long story about fish. " * 20 + "</p>"
+    page = (f'<body><nav><a>Home</a></nav><{wrapper}><div class="no-sidebar"><{label}>{story}<div class="ad">Buy now</div>'
+            f'{story}</{label}></div></{wrapper.split()[0]}><footer>nobody</footer></body>')
+    assert page_text.main_text(page, page_text.Weights()) == " ".join(["A long story about fish."] * 40)
+
+
 def test_weights_come_from_labelled_pages():
     learned = page_text.learn_weights([PAGE % ("<article>", "</article>")])
     assert learned.word > 0 and max(learned.tags.values()) < 0 and learned.tags["a"] < learned.tags["p"]
