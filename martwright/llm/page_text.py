@@ -7,7 +7,8 @@ scan: menus and link lists are mostly tags, articles mostly words.
 The weights are learned from pages that label their own article with an
 ``article`` or ``main`` element: a token's weight is the logarithm of how much
 more frequent it is inside than outside.  On such pages the words outside that
-element count against a stretch.
+element count against a stretch.  An ``article`` or ``main`` element is such a
+label only if it holds most of the words, which teasers and comments do not.
 
 Elements that are no reading text by their kind, role or class (scripts, forms,
 menus, adverts, comments and the like) are left out wherever they stand, unless
@@ -103,7 +104,7 @@ def page_tokens(page: str) -> list[Token]:
         for token in out:
             if not token.tag and not token.left_out:
                 words[token.place] += len(token.text.split())
-        if words[1]:
+        if words[1] > words[-1]:
             return out
         largest = max(left_out, key=left_out.get, default=None)
         if largest is None or left_out[largest] <= words.total():

@@ -33,6 +33,14 @@ def test_a_wrapper_around_the_text_is_not_left_out(wrapper, label):
     assert page_text.main_text(page, page_text.Weights()) == " ".join(["A long story about fish."] * 40)
 
 
+@pytest.mark.parametrize("around", ['<section id="comments">%s</section>', "<div>%s</div>", "<aside>%s</aside>"])
+def test_articles_beside_the_main_text_do_not_label_the_page(around):
+    """The main text of this made-up page is in a plain element, and only short remarks are articles."""
+    story = "A long story about fish. " * 20
+    page = f"<body><div><p>{story}</p></div>{around % ('<article><p>So true.</p></article>' * 3)}</body>"
+    assert page_text.main_text(page, page_text.Weights()).startswith(story.strip())
+
+
 def test_weights_come_from_labelled_pages():
     learned = page_text.learn_weights([PAGE % ("<article>", "</article>")])
     assert learned.word > 0 and max(learned.tags.values()) < 0 and learned.tags["a"] < learned.tags["p"]
