@@ -58,6 +58,14 @@ def split_spaces(texts: pa.Array) -> WordColumn:
     return _encode(pc.split_pattern(texts, " "), len(texts))
 
 
+def split_blanks(texts: pa.Array) -> WordColumn:
+    """Runs of characters between ASCII white space; other characters stay as they are."""
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    for blank in "\t\n\v\f\r":
+        texts = pc.replace_substring(texts, blank, " ")
+    return _encode(pc.split_pattern(texts, " "), len(texts))
+
+
 def split_words(texts: pa.Array) -> WordColumn:
     """Lower-cased runs of letters, marks and digits; everything else only separates words."""
     texts = pc.utf8_lower(pc.fill_null(texts, "").cast(pa.large_string()))
