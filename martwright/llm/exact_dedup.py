@@ -44,6 +44,18 @@ def _positions(hashes: np.ndarray, bits: int) -> np.ndarray:
     return np.stack([(first + np.uint64(k) * step) & np.uint64(bits - 1) for k in range(PROBES)]).astype(np.int64)
 
 
+def _add_positions(once: np.ndarray, twice: np.ndarray, positions: np.ndarray) -> None:
+    """Enter filter positions into both levels, which are packed eight positions to a byte."""
+    hit, times = np.unique(positions, return_counts=True)
+    at, begins = np.unique(hit >> 3, return_index=True)
+    bits = np.uint8(128) >> (hit & 7).astype(np.uint8)
+    if len(hit):
+        repeated = np.bitwise_or.reduceat(np.where(times > 1, bits, np.uint8(0)), begins)
+        bits = np.bitwise_or.reduceat(bits, begins)
+        twice[at] |= repeated | (once[at] & bits)
+        once[at] |= bits
+
+
 def _merge(pairs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     once, twice = pairs[0][0].copy(), pairs[0][1].copy()
     for a, b in pairs[1:]:
@@ -63,20 +75,18 @@ def filled_positions(hashes: DataFrame, bits: int, level: str = "twice") -> np.n
     schema = "lane int, segment int, once binary, twice binary"
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = np.zeros(bits, bool), np.zeros(bits, bool)
+        once, twice = np.zeros(bits // 8, np.uint8), np.zeros(bits // 8, np.uint8)
         lane = 0
         for batch in batches:
             values = batch.column(0).to_numpy(zero_copy_only=False)
             lane = int(values[0] % MERGE_LANES) if len(values) else lane
-            hit, times = np.unique(_positions(values, bits), return_counts=True)
-            twice[hit] |= once[hit] | (times > 1)
-            once[hit] = True
+            _add_positions(once, twice, _positions(values, bits))
         for k in range(bits // segment):
-            part = slice(k * segment, (k + 1) * segment)
+            part = slice(k * segment // 8, (k + 1) * segment // 8)
             if once[part].any():
                 yield pa.RecordBatch.from_pydict(
-                    {"lane": [lane], "segment": [k], "once": [np.packbits(once[part]).tobytes()],
-                     "twice": [np.packbits(twice[part]).tobytes()]},
+                    {"lane": [lane], "segment": [k], "once": [once[part].tobytes()],
+                     "twice": [twice[part].tobytes()]},
                     schema=pa.schema([("lane", pa.int32()), ("segment", pa.int32()), ("once", pa.binary()),
                                       ("twice", pa.binary())]))
 

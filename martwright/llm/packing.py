@@ -21,11 +21,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.llm.frames import stored, table
-from martwright.llm.words import slices, split_spaces
+from martwright.llm.words import SMALL_SLICE, slices, split_spaces
 
 END_ID = 2
 CAPACITY = 4096
@@ -46,6 +47,9 @@ class WordIds:
 
     REMEMBERED = 400_000
     LONGEST = 64
+    # letters that every lower-casing maps alike, without special strings such as <|end|>
+    LOWERED = r"^(?:<?[!-;=-{}~\x{a0}-\x{12f}\x{131}-\x{17f}])+$"
+    MARKED = r"^(\pL+)[.,;:!?]$"
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
@@ -58,33 +62,36 @@ class WordIds:
         for at in range(0, len(plain), 512):
             part = plain[at : at + 512]
             whole = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
-            ids, owners = np.array(whole.ids, "<u4"), np.array(whole.word_ids, np.int64)
+            ids, owners = np.array(whole.ids, "<u4").tobytes(), np.array(whole.word_ids, np.int64)
             if owners[-1] + 1 == len(part):
-                ends = np.searchsorted(owners, np.arange(len(part) + 1))
-                self.known.update((w, ids[a:b].tobytes()) for w, a, b in zip(part, ends, ends[1:]))
+                ends = (4 * np.searchsorted(owners, np.arange(len(part) + 1))).tolist()
+                self.known.update((w, ids[a:b]) for w, a, b in zip(part, ends, ends[1:]))
         rest = [w for w in words if w not in self.known]
         for word, found in zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False)):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
 
-    def __call__(self, chunks: list[str]) -> list[bytes]:
-        if len(self.known) > self.REMEMBERED:
-            self.known.clear()
-        parts = []
-        for chunk in chunks:
-            word = chunk if "<|" in chunk or "Σ" in chunk else chunk.lower()
-            cut = len(word) > 1 and word[-1] in ".,;:!?" and word[:-1].isalpha()
-            parts.append((word[:-1], word[-1]) if cut else (word, ""))
-        known = self.known
-        missing = {w for pair in parts for w in pair if w not in known}
-        missing.discard("")
-        known[""] = b""
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        encoded = words.dictionary_encode()
+        distinct = encoded.dictionary.to_pylist()
+        ids = list(map(self.known.get, distinct))
+        missing = [w for w, found in zip(distinct, ids) if found is None]
         if missing:
-            self._encode(sorted(missing))
-        out = [known[word] + known[mark] for word, mark in parts]
+            self._encode(missing)
+            ids = list(map(self.known.get, distinct))
+        found = pa.array(ids, pa.large_binary())
         for word in missing:
             if len(word) > self.LONGEST:
-                del known[word]
-        return out
+                del self.known[word]
+        return found.take(encoded.indices)
+
+    def __call__(self, chunks: pa.Array) -> pa.Array:
+        """The ids of each chunk, four bytes each."""
+        if len(self.known) > self.REMEMBERED:
+            self.known.clear()
+        words = pc.if_else(pc.match_substring_regex(chunks, self.LOWERED), pc.utf8_lower(chunks), chunks)
+        bare = pc.replace_substring_regex(words, self.MARKED, r"\1")
+        marks = pc.if_else(pc.equal(words, bare), "", pc.utf8_slice_codeunits(words, -1, None))
+        return pc.binary_join_element_wise(self._look_up(bare), self._look_up(marks), pa.scalar(b"", pa.large_binary()))
 
 
 _loaded: dict[str, WordIds] = {}
@@ -100,19 +107,15 @@ def _word_ids(tokenizer_json: str) -> WordIds:
 def text_ids(texts: pa.Array, words: WordIds, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts one after the other, and where each text begins (plus the total)."""
     column = split_spaces(texts)
-    found = words(column.distinct.to_pylist())
-    codes, offsets = column.codes, column.offsets
+    found, codes, offsets = words(column.distinct), column.codes, column.offsets
     if end_id is not None:
         codes = np.insert(codes, offsets[1:], len(found))
         offsets = offsets + np.arange(len(offsets))
-        found = [*found, np.array([end_id], "<u4").tobytes()]
-    sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-    flat = np.frombuffer(b"".join(found), "<u4")
-    begins = np.concatenate([[0], np.cumsum(sizes)])[:-1]
-    lengths = sizes[codes]
-    ends = np.concatenate([[0], np.cumsum(lengths)])
-    ids = flat[np.repeat(begins[codes] - ends[:-1], lengths) + np.arange(ends[-1])]
-    return ids, ends[offsets]
+        end = pa.array([np.array([end_id], "<u4").tobytes()], pa.large_binary())
+        found = pa.concat_arrays([found, end])
+    joined = found.take(pa.array(codes))
+    ends = np.frombuffer(joined.buffers()[1], np.int64)[: len(codes) + 1] // 4
+    return np.frombuffer(joined.buffers()[2] or b"", "<u4")[: ends[-1]], ends[offsets]
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY, end_id: int = END_ID,
@@ -123,7 +126,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY,
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _word_ids(shared.value)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 2 * SMALL_SLICE):
             ids, begins = text_ids(batch.column("text"), words, end_id)
             rows = []
             for doc, a, b in zip(batch.column("doc_id").to_pylist(), begins.tolist(), begins[1:].tolist()):

@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 from oracle import assert_same, duck
@@ -38,3 +40,19 @@ def test_filter_flags_every_repeat_even_when_far_too_small(spark):
     twice = np.array([r.h for r in spark.range(1000).select(F.xxhash64("id").alias("h")).collect()])
     at = exact_dedup._positions(twice, bits)
     assert (found[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).all()
+
+
+def test_filter_levels_equal_plain_sets_within_little_memory():
+
+    bits = exact_dedup.MAX_BITS
+    draw = np.random.default_rng(3)
+    batches = [draw.integers(0, bits, 5000), draw.integers(0, 4000, 5000), draw.integers(0, 4000, 5000)]
+    tracemalloc.start()
+    once, twice = np.zeros(bits // 8, np.uint8), np.zeros(bits // 8, np.uint8)
+    for batch in batches:
+        exact_dedup._add_positions(once, twice, batch)
+    assert tracemalloc.get_traced_memory()[1] < 100_000_000
+    tracemalloc.stop()
+    values, times = np.unique(np.concatenate(batches), return_counts=True)
+    assert np.flatnonzero(np.unpackbits(once)).tolist() == values.tolist()
+    assert np.flatnonzero(np.unpackbits(twice)).tolist() == values[times > 1].tolist()
