@@ -6,9 +6,9 @@ scan: menus and link lists are mostly tags, articles mostly words.
 
 The weights are learned from pages that label their own article with an
 ``article`` or ``main`` element: a token's weight is the logarithm of how much
-more frequent it is inside than outside.  On such pages the words outside that
-element count against a stretch.  An ``article`` or ``main`` element is such a
-label only if it holds most of the words, which teasers and comments do not.
+more frequent it is inside than outside.  An ``article`` or ``main`` element is
+such a label only if it holds most of the words, which teasers and comments do
+not.  Every page is then scored by these weights alone, labelled or not.
 
 Elements that are no reading text by their kind, role or class (scripts, forms,
 menus, adverts, comments and the like) are left out wherever they stand, unless
@@ -35,7 +35,7 @@ from martwright.llm.words import slices
 LABELLED_PAGES = 2000
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>"
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
     r"|<(script|style|noscript|template|textarea|svg|math|iframe|object|title|select|canvas|video|audio)\b[^>]*>"
     r".*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>", re.I | re.S)
@@ -85,6 +85,9 @@ def _left_out(tag: str, attributes: str, inside: bool) -> bool:
 
 def page_tokens(page: str) -> list[Token]:
     """Text pieces and tags of a page in order, without markup declarations and script-like elements."""
+    # no tag can begin behind the last ">"; looking for its end there would take time with the square of the length
+    last = page.rfind(">") + 1
+    page = page[:last] + page[last:].split("<!--")[0].replace("<", "&lt;")
     parts: list[tuple[str, str, bool, str]] = []  # text, tag, whether it ends an element, attributes
     at = 0
     for match in _TOKEN.finditer(page):
@@ -168,11 +171,9 @@ def main_text(page: str, weights: Weights) -> str:
     tokens = page_tokens(page)
     best, begin, end, total, start = 0.0, 0, 0, 0.0, 0
     for i, token in enumerate(tokens):
-        if token.tag:
-            # inside a labelled article its own markup hardly counts
-            total += -0.01 if token.place > 0 or token.left_out else weights.tags.get(token.tag, weights.other)
-        elif not token.left_out:
-            total += (weights.word if token.place >= 0 else -weights.word) * len(token.text.split())
+        if token.left_out:
+            continue
+        total += weights.tags.get(token.tag, weights.other) if token.tag else weights.word * len(token.text.split())
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:
@@ -183,7 +184,7 @@ def main_text(page: str, weights: Weights) -> str:
 
 
 def extract_text(pages: DataFrame, weights: Weights, html_col: str = "html", name: str = "text") -> DataFrame:
-    """``pages`` plus the main text of each page; NULL and empty pages have an empty one.
+    """``pages`` plus the main text of each page; NULL and empty pages have an empty one, equal pages equal ones.
 
     If ``pages`` already has a column called ``name``, the added one gets an underscore.
     """

@@ -1,7 +1,10 @@
 import base64
 import hashlib
+import time
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from oracle import assert_same, duck
 
 from martwright.llm import page_text, web_archive
@@ -60,6 +63,25 @@ def test_region_found_without_labels_is_the_labelled_one(spark, sf_mid):
     assert sum(same) > 0.95 * len(same)
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.sampled_from(["<p>", "</p>", "<li>", "<a>", "one", "two words", "three more words"]), max_size=14))
+def test_the_scan_finds_the_best_of_all_stretches(parts):
+    weights = page_text.Weights(0.7, {"p": -0.2, "li": -1.5, "a": -0.9})
+    scores = [weights.tags[part.strip("</>")] if part[0] == "<" else 0.7 * len(part.split()) for part in parts]
+    best = max((sum(scores[a:b]) for a in range(len(parts)) for b in range(a, len(parts) + 1)), default=0)
+    got = page_text.main_text(" ".join(parts), weights)
+    texts = {" ".join(" ".join(p for p in parts[a:b] if p[0] != "<").split())
+             for a in range(len(parts)) for b in range(a, len(parts) + 1) if sum(scores[a:b]) > best - 1e-9}
+    assert got in texts if best > 0 else got == ""
+
+
+@pytest.mark.parametrize("markup", ['<a title="', "<a ", "<![CDATA[>", "<!", "</", "<div>"])
+def test_a_megabyte_of_unclosed_markup_takes_no_longer_than_text(markup):
+    began = time.process_time()
+    page_text.main_text("<p>Some words to begin with.</p>" + markup * (1_000_000 // len(markup)), page_text.Weights())
+    assert time.process_time() - began < 5
+
+
 @pytest.fixture(scope="module")
 def odd_pages(spark):
     rows = [(1, "u1", None), (2, None, ""), (3, "u\r\nx", "same"), (4, "u", "same"), (5, "u", "S" * 300_000), (4, "u", "same"),
