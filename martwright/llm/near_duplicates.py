@@ -233,7 +233,11 @@ def candidate_links(sets: DataFrame, recall: float = RECALL) -> DataFrame:
         if sizes.where(F.col("n") > BUCKET).isEmpty():
             break
         frontier = _split(large.select("node", "words").join(signs, "words"))
-    return links.where("src != dst").distinct()
+    # a set that met others in many runs keeps its link to the first of them and links the rest to that one, which most
+    # sets of a large group have in common: the groups stay the same with far fewer links
+    met = links.where("src != dst").groupBy("dst").agg(F.min("src").alias("src"), F.collect_set("src").alias("others"))
+    shared = met.select("src", F.explode("others").alias("dst")).where("src != dst")
+    return met.select("src", "dst").unionByName(shared).distinct()
 
 
 def linked_sets(shingles: np.ndarray, begins: np.ndarray, similarity: float = SIMILARITY) -> np.ndarray:
