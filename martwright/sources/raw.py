@@ -52,6 +52,20 @@ RAW_SCHEMAS: dict[str, str] = {
 
 RAW_TABLES = tuple(RAW_SCHEMAS)
 
+# where a raw table may be cut to be read in parts: hexadecimal ids by their first digit, zip prefixes by ten thousands.
+# The category translation is small and has no such key.
+_FIRST_DIGITS = list("123456789abcdef")
+READ_RANGES: dict[str, tuple[str, list[str] | list[int]]] = {
+    "customers_dataset": ("customer_id", _FIRST_DIGITS),
+    "geolocation_dataset": ("geolocation_zip_code_prefix", list(range(10_000, 100_000, 10_000))),
+    "orders_dataset": ("order_id", _FIRST_DIGITS),
+    "order_items_dataset": ("order_id", _FIRST_DIGITS),
+    "order_payments_dataset": ("order_id", _FIRST_DIGITS),
+    "order_reviews_dataset": ("order_id", _FIRST_DIGITS),
+    "products_dataset": ("product_id", _FIRST_DIGITS),
+    "sellers_dataset": ("seller_id", _FIRST_DIGITS),
+}
+
 RawSource = Callable[[str], DataFrame]
 """A function from raw table name to its DataFrame."""
 
