@@ -52,6 +52,11 @@ RAW_SCHEMAS: dict[str, str] = {
 
 RAW_TABLES = tuple(RAW_SCHEMAS)
 
+# tables exported beside the nine above, which staging and the star schema do not use
+EXTRA_SCHEMAS = {
+    "order_status_history": "order_id string, change_seq bigint, order_status string, changed_at string",
+}
+
 # where a raw table may be cut to be read in parts: hexadecimal ids by their first digit, zip prefixes by ten thousands.
 # The category translation is small and has no such key.
 _FIRST_DIGITS = list("123456789abcdef")

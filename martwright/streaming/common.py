@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.sources import fs
-from martwright.sources.raw import RAW_SCHEMAS
+from martwright.sources.raw import EXTRA_SCHEMAS, RAW_SCHEMAS
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -32,7 +32,8 @@ def read_parquet_stream(spark: SparkSession, folder: str, table: str, files_per_
 
     A micro-batch takes all files that have landed, unless a limit is given.
     """
-    return spark.readStream.schema(RAW_SCHEMAS[table]).options(**file_limit(files_per_batch)).parquet(folder)
+    schema = {**RAW_SCHEMAS, **EXTRA_SCHEMAS}[table]
+    return spark.readStream.schema(schema).options(**file_limit(files_per_batch)).parquet(folder)
 
 
 def file_limit(files_per_batch: int | None) -> dict[str, int]:
