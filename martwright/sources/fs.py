@@ -48,6 +48,12 @@ def size(spark: SparkSession, path: str) -> int:
     return fs.getContentSummary(p).getLength()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system, written the same way however it was given."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toString()
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.mkdirs(p)

@@ -2,10 +2,11 @@
 
 import pytest
 
-from martwright.plans import customers, dimensions, facts, intermediates, order_history, quality, reports, staging
+from martwright.plans import addresses, customers, dimensions, facts, intermediates, order_history, quality, reports, staging
 from oracle import assert_same, duck
 
 QUERIES = {
+    addresses: ["address_cleanup"],
     staging: ["stg_customers", "stg_geolocation", "stg_sellers", "stg_orders", "stg_order_items",
               "stg_order_payments", "stg_order_reviews", "stg_products", "stg_category_translation"],
     dimensions: ["zip_centroids", "dim_customers", "dim_sellers", "dim_products", "dim_date"],
