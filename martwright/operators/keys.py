@@ -23,7 +23,9 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,7 @@ TARGET_PARTITION_BYTES = 128 * 1024 * 1024
 
 _PART = "__key_part"
 _POS = "__key_pos"
+_BEFORE = "__key_before"
 
 
 @dataclass
@@ -82,6 +85,22 @@ def range_partitions(df: DataFrame) -> int:
     return max(1, math.ceil(size / TARGET_PARTITION_BYTES))
 
 
+def add_rows_before(df: DataFrame, part_col: str, counts: dict[int, int], out_col: str) -> tuple[DataFrame, int]:
+    """Add how many rows lie in the partitions before each row's own; also returns the number of all rows.
+
+    ``counts`` has the rows of each partition, one entry for about 128 MB of
+    data, so it is joined as a small table.
+    """
+    parts = sorted(counts)
+    before = [0, *accumulate(counts[part] for part in parts)]
+    if len(parts) < 2:
+        return df.withColumn(out_col, F.lit(0).cast("long")), before[-1]
+    kinds = {f.name: f.dataType for f in df.schema}
+    offsets = df.sparkSession.createDataFrame(pa.table({part_col: parts, out_col: before[:-1]})).select(
+        F.col(part_col).cast(kinds[part_col]).alias(part_col), out_col)
+    return df.join(F.broadcast(offsets), part_col), before[-1]
+
+
 def number_rows(df: DataFrame, order_by: list[Column | str], position_col: str = "position",
                 partitions: int | None = None) -> Keyed:
     """Add ``position_col`` = 1..n in the given order (NULLs last), computed without one-task windows.
@@ -94,13 +113,8 @@ def number_rows(df: DataFrame, order_by: list[Column | str], position_col: str =
     located = stored(ranged.withColumn(_PART, F.spark_partition_id()).withColumn(
         _POS, F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)), "numbered")
     counts = {r[0]: r[1] for r in located.groupBy(_PART).count().collect()}
-    offsets, running = [], 0
-    for part in range(max(counts, default=-1) + 1):
-        offsets.append(running)
-        running += counts.get(part, 0)
-    offset_col = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets] or [F.lit(0).cast("long")]),
-                              F.col(_PART) + 1)
-    return Keyed(located.withColumn(position_col, offset_col + F.col(_POS) + 1).drop(_PART, _POS), running)
+    placed, rows = add_rows_before(located, _PART, counts, _BEFORE)
+    return Keyed(placed.withColumn(position_col, F.col(_BEFORE) + F.col(_POS) + 1).drop(_PART, _POS, _BEFORE), rows)
 
 
 def assign_ordered_keys(df: DataFrame, order_by: list[Column | str], prefix: str, key_col: str,

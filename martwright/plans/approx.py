@@ -5,8 +5,8 @@
   estimate is small, so small counts are exact;
 * delivery-day quantiles: ``percentile_approx`` with accuracy 10,000, a rank
   error of at most n / 10,000;
-* most sold products: Misra-Gries summaries built per partition and merged by a
-  sum; the merged counts undercount by at most N / (k + 1);
+* most sold products: a frequent-items sketch per partition, merged; its counts are
+  off by a small share of all items at most;
 * a per-status sample of exactly ceil(n / 100) orders: each order gets a seeded
   hash priority and the smallest priorities are kept, found from a priority
   histogram so no status is ranked in one task.
@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 

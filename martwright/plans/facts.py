@@ -55,6 +55,13 @@ def _date_keys(dims: Dimensions) -> DataFrame:
     return bounded_broadcast(dims.dates.df.select("full_date", "date_key"))
 
 
+def product_categories(staged: Staged) -> DataFrame:
+    """``(product_id, category)``: the English category name of each staged product (NULL if none)."""
+    return staged.products.select("product_id", "product_category_name").join(
+        staged.category_translation, "product_category_name", "left").select(
+        "product_id", F.col("product_category_name_english").alias("category"))
+
+
 ALL_SALES_KEYS = ("customer", "seller", "product", "date")
 
 
@@ -72,9 +79,10 @@ def build_fact_sales(staged: Staged, dims: Dimensions, keys: tuple[str, ...] = A
         items = lookup_join(items, dims.sellers.df.select("seller_id", "seller_key"), "seller_id",
                             right_rows=dims.sellers.rows)
     if "product" in keys:
-        category = [F.col("product_category_name_english").alias("category")] if with_category else []
-        items = lookup_join(items, dims.products.df.select("product_id", "product_key", *category), "product_id",
+        items = lookup_join(items, dims.products.df.select("product_id", "product_key"), "product_id",
                             right_rows=dims.products.rows)
+    if with_category:
+        items = items.join(product_categories(staged), "product_id", "left")
     orders = staged.orders.select("order_id", "customer_id", "order_purchase_ts")
     if "customer" in keys:
         orders = lookup_join(orders, dims.customers.df.select("customer_id", "customer_key"), "customer_id",

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.plans.reports import product_categories
+from martwright.plans.facts import product_categories
 from martwright.plans.staging import Staged, staged_from_folder
 from martwright.session import stored
 

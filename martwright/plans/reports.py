@@ -23,18 +23,11 @@ from martwright.functions.columns import (
 from martwright.operators.joins import bounded_broadcast, lookup_join
 from martwright.operators.ranking import exact_median_by_group, top_k_per_group
 from martwright.plans.dimensions import Dimensions, zip_centroid_table
-from martwright.plans.facts import FACT_REVIEWS_BODY, FACT_SALES_BODY, build_fact_sales, star_sql
+from martwright.plans.facts import FACT_REVIEWS_BODY, FACT_SALES_BODY, build_fact_sales, product_categories, star_sql
 from martwright.plans.staging import Staged, staged_from_folder, with_staging_sql
 from martwright.sources.raw import parquet_folder
 
 
-def product_categories(staged: Staged) -> DataFrame:
-    """``(product_id, category)``: the English category name of each staged product (NULL if none)."""
-    return staged.products.select("product_id", "product_category_name").join(
-        staged.category_translation, "product_category_name", "left").select(
-        "product_id", F.col("product_category_name_english").alias("category"))
-
-
 def _money_sum(c: str) -> F.Column:
     return F.sum(c).cast(SUM_MONEY)
 
@@ -46,7 +39,7 @@ def _sales_totals() -> list:
 
 
 def build_monthly_sales_by_category(staged: Staged, dims: Dimensions) -> DataFrame:
-    fact = build_fact_sales(staged, dims, keys=("product",), with_category=True)
+    fact = build_fact_sales(staged, dims, keys=(), with_category=True)
     out = fact.groupBy(month_start("order_purchase_ts").alias("month"), "category").agg(*_sales_totals())
     return out.select("month", "category", "items", "orders", "revenue", "freight", "allocated")
 
