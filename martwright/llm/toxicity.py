@@ -286,10 +286,10 @@ def _code_words(texts: pa.Array, telling: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def _mistaken(model: ToxicityModel, features: np.ndarray, codes: np.ndarray, offsets: np.ndarray,
               tags: np.ndarray) -> np.ndarray:
-    """Places of clean words that the field takes for toxic, looked for in some thousand texts at a time."""
+    """Places of clean words that the field takes for toxic, looked for in a thousand texts at a time."""
     unary, found = _unary(model, features), []
-    for at in range(0, len(offsets) - 1, 4000):
-        ends = offsets[at : at + 4001]
+    for at in range(0, len(offsets) - 1, 1000):
+        ends = offsets[at : at + 1001]
         p = word_probabilities(unary[codes[ends[0] : ends[-1]]], ends - ends[0], model.moves)
         found.append(ends[0] + np.flatnonzero((p > 0.05) & ~tags[ends[0] : ends[-1]]))
     return np.concatenate(found)
