@@ -6,7 +6,7 @@ import pickle
 from collections.abc import Callable, Iterator
 from typing import TypeVar
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,14 +34,22 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, usable: Colum
     return found.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "label")
 
 
-def fit_in_task(sample: DataFrame, train: Callable[[list[str], list[int]], Model]) -> Model:
-    """Fit a model to a bounded sample inside one task, so that only the model reaches the driver."""
+def fit_in_task(sample: DataFrame, train: Callable[[pa.Array, pa.Array], Model]) -> Model:
+    """Fit a model to a bounded sample inside one task, so that only the model reaches the driver.
 
-    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = list(batches)
-        if parts:
-            rows = pd.concat(parts).sort_values(["doc_id", "text"], kind="stable")
-            yield pd.DataFrame({"model": [pickle.dumps(train(rows["text"].tolist(), rows["label"].tolist()))]})
+    The texts stay in Arrow memory: as Python strings they would take several times the room.
+    """
 
-    found = sample.repartition(1).mapInPandas(fit, "model binary").first()
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [part for part in batches if part.num_rows]
+        if parts:
+            rows = pa.Table.from_batches(parts).select(["doc_id", "text", "label"])
+            parts.clear()
+            # a sample may hold more text than the offsets of a plain string column can address
+            rows = rows.set_column(1, "text", rows["text"].cast(pa.large_string()))
+            rows = rows.sort_by([(name, "ascending") for name in rows.column_names]).combine_chunks()
+            model = train(rows["text"].chunk(0), rows["label"].chunk(0))
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], names=["model"])
+
+    found = sample.repartition(1).mapInArrow(fit, "model binary").first()
     return pickle.loads(found[0]) if found else train([], [])

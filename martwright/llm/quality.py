@@ -114,7 +114,7 @@ def _leading_directions(rows: np.ndarray, passes: int = 8) -> np.ndarray:
     return np.ascontiguousarray(basis @ turn).astype(np.float32)
 
 
-def train(texts: list[str], labels: list[int]) -> QualityModel:
+def train(texts: pa.Array | list[str], labels: pa.Array | list[int]) -> QualityModel:
     """Build the latent space from labelled texts and place them in it."""
     counts = np.concatenate([text_features(pa.array(texts[at : at + BLOCK], pa.large_string()))
                              for at in range(0, len(texts), BLOCK)] or [np.zeros((0, FEATURES), np.float32)])

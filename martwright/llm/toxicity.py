@@ -295,7 +295,7 @@ def _mistaken(model: ToxicityModel, features: np.ndarray, codes: np.ndarray, off
     return np.concatenate(found)
 
 
-def train(texts: list[str], labels: list[int], rounds: int = 40, refits: int = 3,
+def train(texts: pa.Array | list[str], labels: pa.Array | list[int], rounds: int = 40, refits: int = 3,
           telling: np.ndarray | None = None) -> ToxicityModel:
     """Fit the field to labelled documents.  Without any toxic document every word is clean.
 
