@@ -22,6 +22,10 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 def canon(v):
     if v is None:
         return None
+    if isinstance(v, list):
+        return [canon(x) for x in v]
+    if isinstance(v, (dict, tuple)):  # a nested record
+        return tuple(canon(x) for x in (v.values() if isinstance(v, dict) else v))
     if isinstance(v, float):
         if math.isnan(v):
             return None

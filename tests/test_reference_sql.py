@@ -2,7 +2,19 @@
 
 import pytest
 
-from martwright.plans import addresses, customers, dimensions, facts, intermediates, order_history, quality, reports, staging
+from martwright.plans import (
+    addresses,
+    customers,
+    dimensions,
+    facts,
+    intermediates,
+    order_documents,
+    order_history,
+    profile,
+    quality,
+    reports,
+    staging,
+)
 from oracle import assert_same, duck
 
 QUERIES = {
@@ -21,6 +33,8 @@ QUERIES = {
               "running_revenue_by_seller", "seller_customer_distance", "multi_seller_orders", "category_basket_pairs",
               "review_response_times", "review_word_counts", "seller_delivery_scorecard",
               "sales_cube"],
+    order_documents: ["order_documents"],
+    profile: ["raw_table_profile"],
     order_history: ["order_status_transitions", "daily_order_backlog"],
     intermediates: ["join_order_items", "join_review_items", "join_zip_centroid", "join_category_lookup",
                     "join_payment_totals", "join_dimension_keys", "join_date_key", "distinct_days", "union_dates",
