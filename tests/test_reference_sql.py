@@ -12,6 +12,7 @@ from martwright.plans import (
     order_history,
     profile,
     quality,
+    release,
     reports,
     staging,
 )
@@ -34,6 +35,7 @@ QUERIES = {
               "review_response_times", "review_word_counts", "seller_delivery_scorecard",
               "sales_cube"],
     order_documents: ["order_documents"],
+    release: ["anonymised_order_release"],
     profile: ["raw_table_profile"],
     order_history: ["order_status_transitions", "daily_order_backlog"],
     intermediates: ["join_order_items", "join_review_items", "join_zip_centroid", "join_category_lookup",
