@@ -24,20 +24,28 @@ DIMENSIONS = {
 }
 
 
-def _new_members(store: TableStore, name: str, members: DataFrame, rows: DataFrame, version: str) -> str | None:
-    """Write the members that ``rows`` name and the stored dimension lacks, numbered after its last; None if none."""
+def _month_keys(store: TableStore, name: str, members: DataFrame, rows: DataFrame, version: str) -> tuple[DataFrame, str | None]:
+    """The keys of all members that ``rows`` name, and the folder of those among them that are new (None if none).
+
+    New members are numbered after the last stored one.  Of the stored dimension
+    only the members of this month go on, so a load costs one pass over it.
+    """
     id_col, order, letter = DIMENSIONS[name]
-    new = members.select(*order).join(rows.select(id_col), id_col, "left_semi").dropDuplicates([id_col])
-    last = 0
+    named = rows.select(id_col).where(F.col(id_col).isNotNull()).distinct()
+    new, last, keys = members.select(*order).join(named, id_col, "left_semi").dropDuplicates([id_col]), 0, None
     if store.has(name):
         known = store.read(name)
         last = known.count()  # keys have no gaps, so the number of members is the highest key
-        new = new.join(known, id_col, "left_anti")
+        keys = stored(known.join(named, id_col, "left_semi"), "month-keys")
+        new = new.join(keys.select(id_col), id_col, "left_anti")
     numbered = number_rows(new, list(order), "position")
-    if not numbered.rows:
-        return None
-    keyed = numbered.df.select(id_col, format_key(letter, F.col("position") + last).alias(f"{name}_key"))
-    return store.write(name, keyed, version, rows=numbered.rows)[0]
+    schema, path = f"{id_col} string, {name}_key string", None
+    if numbered.rows:
+        keyed = numbered.df.select(id_col, format_key(letter, F.col("position") + last).alias(f"{name}_key"))
+        path = store.write(name, keyed, version, rows=numbered.rows)[0]
+        added = store.spark.read.schema(schema).parquet(path)
+        keys = added if keys is None else keys.unionByName(added)
+    return store.spark.createDataFrame([], schema) if keys is None else keys, path
 
 
 def load_month(store: TableStore, month: datetime.date | None, orders: DataFrame, items: DataFrame, customers: DataFrame,
@@ -54,15 +62,11 @@ def load_month(store: TableStore, month: datetime.date | None, orders: DataFrame
     pairs = stored(orders.join(items.select("order_id", "order_item_id", "seller_id", "product_id"), "order_id"), "month-sales")
     sources = {"customer": (customers, orders), "seller": (sellers, pairs), "product": (products, pairs)}
     with ThreadPoolExecutor(max_workers=len(sources)) as pool:
-        paths = dict(zip(sources, pool.map(lambda name: _new_members(store, name, *sources[name], version), sources)))
-    updates = {name: [*store.folders(name), path] for name, path in paths.items() if path}
+        found = dict(zip(sources, pool.map(lambda name: _month_keys(store, name, *sources[name], version), sources)))
+    updates = {name: [*store.folders(name), path] for name, (_, path) in found.items() if path}
     sales = pairs
-    for name, (id_col, _, _) in DIMENSIONS.items():
-        if folders := updates.get(name) or store.folders(name):
-            members = store.spark.read.schema(f"{id_col} string, {name}_key string").parquet(*folders)
-            sales = sales.join(members, id_col, "left")
-        else:
-            sales = sales.withColumn(f"{name}_key", F.lit(None).cast("string"))
+    for name, (keys, _) in found.items():
+        sales = sales.join(keys, DIMENSIONS[name][0], "left")
     table = f"{SALES}{month.isoformat() if month else 'undated'}"
     sales = sales.select(F.lit(month).cast("date").alias("load_month"), "order_id", "order_item_id",
                          *[f"{name}_key" for name in DIMENSIONS])
