@@ -39,3 +39,15 @@ def test_sales_fact_prunes_columns_and_filters(spark, sf_small):
     assert "ReadSchema: struct<order_id:string,order_item_id:bigint,product_id:string,seller_id:string," \
            "price:double,freight_value:double>" in plan or "order_item_id:bigint" in plan
     assert "IsNotNull(order_id)" in plan
+
+
+def test_components_are_searched_among_sellers_only(spark, sf_small, monkeypatch):
+    from martwright.operators import graph
+    from martwright.plans.customers import buyer_seller_components
+    from martwright.sources.raw import parquet_folder
+
+    search, seen = graph.connected_components, []
+    monkeypatch.setattr(graph, "connected_components", lambda edges, *names: seen.append(edges) or search(edges, *names))
+    buyer_seller_components(spark, sf_small)
+    sellers = {r.seller_id for r in parquet_folder(spark, sf_small)("order_items_dataset").select("seller_id").distinct().collect()}
+    assert len(seen) == 1 and {node for row in seen[0].collect() for node in row} <= sellers
