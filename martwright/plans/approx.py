@@ -23,21 +23,22 @@ from martwright.functions.columns import days_between, month_start
 from martwright.operators.joins import bounded_broadcast
 from martwright.plans.customers import buyer_orders
 from martwright.plans.staging import Staged, staged_from_folder
+from martwright.session import stored
 from martwright.sources.raw import parquet_folder
 
 
 def build_approx_distinct_buyers_by_month(staged: Staged, rsd: float = 0.01,
                                           exact_below: int = 1000) -> DataFrame:
-    purchases = buyer_orders(staged).where(F.col("order_purchase_ts").isNotNull()).select(
-        month_start("order_purchase_ts").alias("month"), "customer_unique_id", "order_id")
-    estimates = purchases.groupBy("month").agg(
-        F.approx_count_distinct("customer_unique_id", rsd).alias("estimate"),
-        F.count_distinct("order_id").alias("orders"))
+    purchases = stored(buyer_orders(staged).where(F.col("order_purchase_ts").isNotNull()).select(
+        month_start("order_purchase_ts").alias("month"), "customer_unique_id", "order_id"), "purchases")
+    # counted apart from the orders: in one aggregate with a distinct count, every order would carry a sketch of its own
+    estimates = purchases.groupBy("month").agg(F.approx_count_distinct("customer_unique_id", rsd).alias("estimate"))
+    orders = purchases.select("month", "order_id").distinct().groupBy("month").agg(F.count("order_id").alias("orders"))
     # months are bounded by the calendar; the small ones are counted exactly
     small = bounded_broadcast(estimates.where(F.col("estimate") < exact_below).select("month"))
     exact = purchases.join(small, "month", "left_semi").select("month", "customer_unique_id").distinct() \
         .groupBy("month").agg(F.count(F.lit(1)).alias("exact"))
-    return estimates.join(exact, "month", "left").select(
+    return estimates.join(orders, "month").join(exact, "month", "left").select(
         "month", F.coalesce("exact", "estimate").cast("long").alias("buyers_estimate"), "orders")
 
 

@@ -56,3 +56,9 @@ def test_top_products_bounds(spark, sf_mid):
     for pid, est in got.items():
         assert abs(est - exact[pid]) <= 0.0005 * n
     assert math.isfinite(n)
+
+
+def test_orders_carry_no_sketch_of_their_own(spark, sf_small):
+    plan = approx.approx_distinct_buyers_by_month(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    sketches = [line for line in plan.splitlines() if "approx_count_distinct" in line and "keys=" in line]
+    assert sketches and not any("order_id" in line.split("functions=")[0] for line in sketches)
