@@ -9,6 +9,8 @@ products at all.  Top-k and running figures use the skew-safe operators in
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from martwright.operators.ranking import exact_median_by_group, top_k_per_group
 from martwright.plans.dimensions import Dimensions, zip_centroid_table
 from martwright.plans.facts import FACT_REVIEWS_BODY, FACT_SALES_BODY, build_fact_sales, product_categories, star_sql
 from martwright.plans.staging import Staged, staged_from_folder, with_staging_sql
+from martwright.session import stored
 from martwright.sources.raw import parquet_folder
 
 
@@ -210,6 +213,29 @@ def top_sellers_by_month(spark: SparkSession, folder: str) -> DataFrame:
 CUBE_COLUMNS = ("month", "category", "state")
 
 
+def _cube_cells(place: F.Column) -> F.Column:
+    """The eight cells of the cube that a place (month, category and state) counts in.
+
+    ``no_month`` and the like tell a column that is summed over from one that is NULL in the data.
+    """
+    levels = product((True, False), repeat=len(CUBE_COLUMNS))
+    return F.array(*[F.struct(*[F.lit(int(not kept)).alias(f"no_{c}") for c, kept in zip(CUBE_COLUMNS, level)],
+                              *[F.when(F.lit(kept), place[c]).alias(c) for c, kept in zip(CUBE_COLUMNS, level)])
+                     for level in levels])
+
+
+def _distinct_per_cell(rows: DataFrame, id_col: str) -> DataFrame:
+    """How many different ids each cell has: every id adds one to each cell it is found in.
+
+    An id is in no more places than there are months, categories and states, and
+    only sums per cell are shuffled after that.
+    """
+    places = rows.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(
+        F.collect_set(F.struct(*CUBE_COLUMNS)).alias("places"))
+    cells = F.array_distinct(F.flatten(F.transform("places", _cube_cells)))
+    return places.select(F.explode(cells).alias("cell")).groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
+
+
 def build_sales_cube(staged: Staged) -> DataFrame:
     """Sold items grouped by every combination of month, category and customer state, with distinct orders and buyers."""
     orders = staged.orders.select("order_id", "customer_id", month_start("order_purchase_ts").alias("month")).join(
@@ -217,13 +243,22 @@ def build_sales_cube(staged: Staged) -> DataFrame:
         "customer_id", "left")
     items = staged.order_items.select("order_id", "product_id", "price").join(
         product_categories(staged), "product_id", "left")
-    # one row per order and category first: the cube repeats every row eight times
-    small = orders.join(items, "order_id").groupBy(*CUBE_COLUMNS, "order_id", "customer_unique_id").agg(
-        F.count(F.lit(1)).alias("items"), _money_sum("price").alias("price"))
-    cube = small.cube(*CUBE_COLUMNS).agg(
-        F.sum("items").alias("items"), F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("customer_unique_id").alias("buyers"), _money_sum("price").alias("revenue"),
-        *[F.grouping(c).alias(f"no_{c}") for c in CUBE_COLUMNS])
+    small = stored(orders.join(items, "order_id").groupBy(*CUBE_COLUMNS, "order_id", "customer_unique_id").agg(
+        F.count(F.lit(1)).alias("items"), _money_sum("price").alias("price")), "cube-rows")
+    # sums per place first: the cube repeats every row eight times
+    sums = small.groupBy(F.struct(*CUBE_COLUMNS).alias("place")).agg(
+        F.sum("items").alias("items"), _money_sum("price").alias("revenue")).select(
+        F.explode(_cube_cells(F.col("place"))).alias("cell"), "items", "revenue")
+    none = F.lit(0).cast("long")
+    parts = sums.withColumns({"orders": none, "buyers": none})
+    for id_col, count in (("order_id", "orders"), ("customer_unique_id", "buyers")):
+        counted = _distinct_per_cell(small, id_col).withColumnRenamed("n", count).withColumns(
+            {"items": none, "revenue": F.lit(None).cast(SUM_MONEY)})
+        parts = parts.unionByName(counted, allowMissingColumns=True)
+    cube = parts.groupBy("cell").agg(
+        F.sum("items").alias("items"), F.coalesce(F.sum("orders"), none).alias("orders"),
+        F.coalesce(F.sum("buyers"), none).alias("buyers"), _money_sum("revenue").alias("revenue")).select("cell.*", "items", "orders",
+                                                                                                       "buyers", "revenue")
     grouped = F.concat_ws("+", *[F.when(F.col(f"no_{c}") == 0, F.lit(c)) for c in CUBE_COLUMNS])
     return cube.select(F.when(grouped == "", "total").otherwise(grouped).alias("level"), *CUBE_COLUMNS,
                        "items", "orders", "buyers", "revenue")

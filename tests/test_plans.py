@@ -51,3 +51,9 @@ def test_components_are_searched_among_sellers_only(spark, sf_small, monkeypatch
     buyer_seller_components(spark, sf_small)
     sellers = {r.seller_id for r in parquet_folder(spark, sf_small)("order_items_dataset").select("seller_id").distinct().collect()}
     assert len(seen) == 1 and {node for row in seen[0].collect() for node in row} <= sellers
+
+
+def test_cube_does_not_repeat_rows_for_distinct_counts(spark, sf_small):
+    from martwright.plans.reports import sales_cube
+
+    assert "Expand" not in sales_cube(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
