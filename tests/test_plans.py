@@ -57,3 +57,10 @@ def test_cube_does_not_repeat_rows_for_distinct_counts(spark, sf_small):
     from martwright.plans.reports import sales_cube
 
     assert "Expand" not in sales_cube(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sorted_partitions_stay_small(spark, monkeypatch):
+    from martwright.operators import keys
+
+    monkeypatch.setattr(keys, "estimated_bytes", lambda df: 128 * 1024 * 1024)
+    assert keys.range_partitions(spark.range(1)) == 4
