@@ -17,7 +17,12 @@ from martwright.sources.store import TableStore
 
 def status_changes(history: DataFrame) -> DataFrame:
     """The distinct status changes, with ``order_status`` cleaned and ``at`` as a wall-clock time."""
-    return history.distinct().select(
+    return exported_changes(history.distinct())
+
+
+def exported_changes(history: DataFrame) -> DataFrame:
+    """Like ``status_changes``, but with a change as often as it was exported."""
+    return history.select(
         "order_id", "change_seq", normalize_case("order_status", upper=False, trim=True).alias("order_status"),
         cast_wall_clock("changed_at").alias("at"))
 

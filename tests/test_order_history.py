@@ -55,6 +55,13 @@ def test_history_closes_a_version_when_the_next_opens(spark, tmp_path):
     assert versions() == (want - {("b", "delivered", "2018-03-31", None)}) | {("b", "canceled", "2018-03-31", None)}
 
 
+def test_history_of_random_ids_is_stored_in_fewer_bytes(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    export = spark.range(20000).selectExpr("md5(string(id)) AS order_id", "'created' AS order_status")
+    order_history.merge_status_export(store, export, day("2018-01-31"))
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < 20000 * 24
+
+
 @pytest.mark.parametrize("seed", [None, 1])
 def test_board_is_the_same_for_any_order_of_arrival(spark, tmp_path, seed):
     rows = list(CHANGES) + CHANGES[:3]
