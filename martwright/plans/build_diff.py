@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DoubleType, FloatType
 
 # each surrogate key, the dimension that gives it out and the column it stands for
 KEYS = {"customer_key": ("dim_customers", "customer_id"), "seller_key": ("dim_sellers", "seller_id"),
@@ -30,6 +31,34 @@ def comparable(build: dict[str, DataFrame], relation: str) -> DataFrame:
     return rows.withColumns({c: F.round(c, 4) for c in ROUNDED if c in rows.columns})
 
 
+def digest(df: DataFrame, columns: list[str]) -> Column:
+    """SHA-256 of the values of some columns; NULL differs from every value, and -0.0 is 0.0."""
+    def text(name: str) -> Column:
+        kind, value = df.schema[name].dataType, F.col(f"`{name}`")
+        if isinstance(kind, BinaryType):
+            return F.hex(value)
+        return (value + F.lit(0.0) if isinstance(kind, (DoubleType, FloatType)) else value).cast("string")
+
+    # a NULL field is left out of the JSON text
+    return F.unhex(F.sha2(F.to_json(F.struct(*[text(c).alias(c) for c in columns])), 256))
+
+
+def comparable_digests(build: dict[str, DataFrame], relation: str) -> DataFrame:
+    """One digest for each row of ``comparable``, equal for equal rows.
+
+    Rows shrink to a digest and their keys before they are joined, and each
+    meaning goes into the digest at once, so no join shuffles whole rows.
+    """
+    rows = build[relation].withColumns({c: F.round(c, 4) for c in ROUNDED if c in build[relation].columns})
+    keys = [key for key in KEYS if key in rows.columns and KEYS[key][0] != relation]
+    rows = rows.select(*keys, digest(rows, [c for c in rows.columns if c not in KEYS]).alias("digest"))
+    for i, key in enumerate(keys):
+        dimension, natural = KEYS[key]
+        rows = rows.join(build[dimension].select(key, F.col(natural).alias("meaning")), key, "left")
+        rows = rows.select(*keys[i + 1:], digest(rows, ["digest", "meaning"]).alias("digest"))
+    return rows
+
+
 def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each distinct row of either side with ``old_rows`` and ``new_rows``, how often it occurs there.
 
@@ -63,7 +92,7 @@ def compare_builds(old: dict[str, DataFrame], new: dict[str, DataFrame]) -> Data
     """
     report = None
     for relation in old:
-        changes = row_changes(comparable(old, relation), comparable(new, relation))
+        changes = row_changes(comparable_digests(old, relation), comparable_digests(new, relation))
         kept = F.coalesce(F.sum(F.least("old_rows", "new_rows")), F.lit(0))
         before, after = (F.coalesce(F.sum(c), F.lit(0)) for c in ("old_rows", "new_rows"))
         row = changes.agg(F.lit(relation).alias("relation"), before.alias("old_rows"), after.alias("new_rows"), kept.alias("kept"),

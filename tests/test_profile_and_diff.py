@@ -2,7 +2,7 @@
 
 import math
 
-from martwright.plans.build_diff import added_rows, compare_builds, removed_rows
+from martwright.plans.build_diff import added_rows, comparable_digests, compare_builds, removed_rows
 from martwright.plans.profile import build_raw_table_profile
 
 
@@ -45,3 +45,12 @@ def test_added_and_removed_rows_come_as_often_as_they_changed(spark):
     new = spark.createDataFrame([("a", 1), ("b", None), ("b", None), ("b", None), ("c", 4)], "k string, v int")
     assert sorted(map(tuple, added_rows(old, new).collect()), key=str) == [("b", None), ("b", None), ("c", 4)]
     assert sorted(map(tuple, removed_rows(old, new).collect()), key=str) == [("a", 1), ("c", 3)]
+
+
+def test_compared_rows_are_short_digests(spark):
+    facts = [("C1", "o1", 0.0), ("C1", "o1", -0.0), ("C1", "o1", None), (None, "o1", 0.0), ("C2", None, 0.0), ("C1", "null", None)]
+    one = build(spark, [("C1", "x", None), ("C2", "y", "Rio")], facts)
+    found = comparable_digests(one, "fact_sales")
+    assert found.columns == ["digest"]
+    rows = [bytes(r.digest) for r in found.collect()]
+    assert {len(r) for r in rows} == {32} and len(rows) == 6 and len(set(rows)) == 5
