@@ -1,5 +1,8 @@
 """Erased buyers are gone from every stored table, old versions included.  All rows are made up."""
 
+import pytest
+
+from martwright.plans import erasure
 from martwright.plans.erasure import erase_buyers
 from martwright.plans.refresh import STAR_TABLES, refresh_star_schema, stored_raw
 from martwright.plans.staging import Staged
@@ -51,3 +54,14 @@ def test_versions_of_earlier_runs_are_named_not_deleted(spark, tmp_path):
     assert len(left) == 1 and left[0].endswith(old) and spark.read.parquet(old).count() == 3
     assert store.read("t").count() == 5
     assert earlier.drop_replaced() == [] and store.read("t").count() == 5
+
+
+@pytest.mark.parametrize("most", [0, 10])
+def test_rows_are_split_by_their_key(spark, monkeypatch, most):
+    monkeypatch.setattr(erasure, "MOST_HASHES", most)
+    table = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), (None, 3), ("c", None)], "k string, v int")
+    ids = spark.createDataFrame([("a",), ("c",), ("z",)], "k string")
+    gone, left = erasure.split_rows(table, "k", ids)
+    assert sorted(map(tuple, gone.collect()), key=str) == [("a", 1), ("a", 1), ("c", None)]
+    assert sorted(map(tuple, left.collect()), key=str) == [("b", 2), (None, 3)]
+    assert erasure.split_rows(table, "k", ids.limit(0))[1].count() == 5
