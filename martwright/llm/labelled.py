@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.llm.words import give_back_memory
+
 Model = TypeVar("Model")
 
 
@@ -49,6 +51,8 @@ def fit_in_task(sample: DataFrame, train: Callable[[pa.Array, pa.Array], Model])
             rows = rows.set_column(1, "text", rows["text"].cast(pa.large_string()))
             rows = rows.sort_by([(name, "ascending") for name in rows.column_names]).combine_chunks()
             model = train(rows["text"].chunk(0), rows["label"].chunk(0))
+            del rows
+            give_back_memory()
             yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], names=["model"])
 
     found = sample.repartition(1).mapInArrow(fit, "model binary").first()

@@ -66,9 +66,10 @@ class WordIds:
             if owners[-1] + 1 == len(part):
                 ends = (4 * np.searchsorted(owners, np.arange(len(part) + 1))).tolist()
                 self.known.update((w, ids[a:b]) for w, a, b in zip(part, ends, ends[1:]))
-        rest = [w for w in words if w not in self.known]
-        for word, found in zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        # one at a time: a batch would start threads beside the task's own, each with memory of its own
+        for word in words:
+            if word not in self.known:
+                self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         encoded = words.dictionary_encode()

@@ -7,6 +7,7 @@ is spread back over the texts with numpy.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -73,8 +74,24 @@ def split_words(texts: pa.Array) -> WordColumn:
     return _encode(pc.split_pattern(texts, " "), len(texts))
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system.
+
+    Worker processes outlive their tasks.  What they keep for later use is
+    missing to the other processes of the executor.
+    """
+    pa.default_memory_pool().release_unused()
+    # only some C libraries have it
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str, most: int = SLICE_CHARS) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds at most ``most`` bytes of text, or one longer text."""
+    """Cut record batches so that each holds at most ``most`` bytes of text, or one longer text.
+
+    Memory that was freed meanwhile is given back after each batch.
+    """
     for batch in batches:
         sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(text)), 0), dtype=np.int64)
         start, total = 0, 0
@@ -85,6 +102,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, most: int = SLICE_CHARS
             total += size
         if start < batch.num_rows:
             yield batch.slice(start)
+        give_back_memory()
 
 
 def mix64(x: np.ndarray) -> np.ndarray:
